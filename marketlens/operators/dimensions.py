@@ -1,0 +1,16 @@
+"""Small dimension tables joined by broadcast, behind a row-count check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions above this many rows are joined with a shuffle instead.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only when it is proven to hold at most ``max_rows`` rows."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -117,8 +117,9 @@ def outbox(items: DataFrame) -> DataFrame:
         F.col("offer_id").alias("offer_id"), F.col("product_id").alias("product_id"),
         amount_text("price").alias("price"), amount_text("min_price").alias("min_price")))
         .alias("prices"))
+    # Null ids stay in the payload as JSON nulls rather than vanishing.
     return before.select("account_id", "run_id", "offer_id", "product_id",
-                         F.to_json(payload).alias("payload"))
+                         F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"))
 
 
 def outbox_rejects(items: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     Timestamps are interpreted in UTC so that ``captured_at`` instants convert
     to Moscow wall time the same way on every cluster.  AQE coalesces the
     small shuffles of narrow days and splits skewed join partitions of the
-    largest seller account.
+    largest seller account.  Stored tables get standard UTC-adjusted
+    microsecond timestamps rather than the legacy INT96 encoding.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+               .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -29,8 +29,12 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
     return decode_leaderboards(pages)
 
 
+PAGE_COLUMNS = ["account_id", "captured_at", "seq", "parent_id", "leaf_id", "html"]
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decoded_pages(read_table(spark, tables_dir, "leaderboard_pages"))
+    # Columns are pruned before decoding: the scan cannot see through the decoder.
+    return decoded_pages(read_table(spark, tables_dir, "leaderboard_pages").select(*PAGE_COLUMNS))
 
 
 def exploded_rows(pages: DataFrame) -> DataFrame:
@@ -65,22 +69,32 @@ def parse_row(r: Column) -> Column:
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
-    """Per page: the parsed rows before the first bad row, and whether the page failed."""
-    parsed = F.transform(F.filter(F.col("rows"), lambda r: is_data_row(r["cells"])), parse_row)
-    return pages.select(
-        "account_id", "seq", "captured_at", "parent_id", "leaf_id",
-        prefix_before_first(parsed, lambda x: x["bad"]).alias("kept"),
-        has_bad(parsed, lambda x: x["bad"]).alias("failed"))
+    """Per page: the parsed rows before the first bad row, and whether the page failed.
+
+    Rows are parsed in a projection of their own, so the prefix rule, which
+    reads the parsed array several times, does not parse every row again.
+    """
+    page_cols = ["account_id", "seq", "captured_at", "parent_id", "leaf_id"]
+    parsed = pages.select(*page_cols, F.transform(
+        F.filter(F.col("rows"), lambda r: is_data_row(r["cells"])), parse_row).alias("_parsed"))
+    return parsed.select(
+        *page_cols,
+        prefix_before_first(F.col("_parsed"), lambda x: x["bad"]).alias("kept"),
+        has_bad(F.col("_parsed"), lambda x: x["bad"]).alias("failed"))
 
 
 def prefix_rows(pages: DataFrame) -> DataFrame:
-    """Kept rows of every page, one per row, with the page's failure flag."""
+    """Kept rows of every page, one per row, with the page's failure flag.
+
+    Copies of a landing are not collapsed: they share ``seq`` and row order,
+    so they cannot change a first-wins result, and collapsing them would cost
+    a shuffle.
+    """
     return (page_rows(pages)
             .select("account_id", "seq", "captured_at", "leaf_id", "failed",
                     F.explode("kept").alias("_k"))
             .select("account_id", "seq", "captured_at", "leaf_id", "failed",
-                    "_k.row_no", *[f"_k.{f}" for f in PARSED_FIELDS])
-            .dropDuplicates(["seq", "row_no"]))
+                    "_k.row_no", *[f"_k.{f}" for f in PARSED_FIELDS]))
 
 
 def canonical_seller(rows: DataFrame, aliases: DataFrame, text_col: str = "seller_text") -> DataFrame:
@@ -113,7 +127,8 @@ def first_positions(rows: DataFrame) -> DataFrame:
 def unlabelled_rows(rows: DataFrame) -> DataFrame:
     """Rows of pages whose leaf has no category label: quarantined, never stored."""
     return rows.filter(F.col("category").isNull()).select(
-        "account_id", "seq", "row_no", "leaf_id", F.lit("unlabelled_category").alias("reason"))
+        "account_id", "seq", "row_no", "leaf_id", F.lit("unlabelled_category").alias("reason")
+    ).dropDuplicates(["seq", "row_no"])
 
 
 # --- registered queries -------------------------------------------------------------------
@@ -155,7 +170,7 @@ def parse_comma_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_prefix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rows of each page up to its first bad row, with the page's failure flag."""
-    return prefix_rows(_pages(spark, tables_dir)).select(
+    return prefix_rows(_pages(spark, tables_dir)).dropDuplicates(["seq", "row_no"]).select(
         "seq", "row_no", "position", "seller_text", "share", "revenue", "speed", "failed")
 
 

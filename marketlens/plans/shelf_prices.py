@@ -50,21 +50,30 @@ def parse_offer(r: Column) -> Column:
 
 
 def page_offers(pages: DataFrame) -> DataFrame:
-    """Per page: parsed offers before the first bad one, and whether the page failed."""
-    parsed = F.transform(F.col("rows"), parse_offer)
-    return pages.select(
-        "run_id", "account_id", "seq", "captured_at", "page_no",
-        prefix_before_first(parsed, lambda x: x["bad"]).alias("kept"),
-        has_bad(parsed, lambda x: x["bad"]).alias("failed"))
+    """Per page: parsed offers before the first bad one, and whether the page failed.
+
+    The offers are parsed in a projection of their own: the prefix rule reads
+    the parsed array several times, and Spark keeps an expensive expression
+    that is read more than once from being inlined into each use.
+    """
+    page_cols = ["run_id", "account_id", "seq", "captured_at", "page_no"]
+    parsed = pages.select(*page_cols, F.transform(F.col("rows"), parse_offer).alias("_parsed"))
+    return parsed.select(
+        *page_cols,
+        prefix_before_first(F.col("_parsed"), lambda x: x["bad"]).alias("kept"),
+        has_bad(F.col("_parsed"), lambda x: x["bad"]).alias("failed"))
 
 
 def kept_offers(pages: DataFrame) -> DataFrame:
-    """Offers before the first bad one of each page, one row per offer, with the day."""
+    """Offers before the first bad one of each page, one row per offer, with the day.
+
+    Copies of a landing are not collapsed: they share ``seq`` and offer order,
+    so they cannot change a last-wins result.
+    """
     return (page_offers(pages)
             .select("account_id", "seq", moscow_day("captured_at").alias("day"),
                     F.explode("kept").alias("_o"))
-            .select("account_id", "seq", "day", "_o.*").drop("bad")
-            .dropDuplicates(["seq", "row_no"]))
+            .select("account_id", "seq", "day", "_o.*").drop("bad"))
 
 
 def latest_shelf_prices(pages: DataFrame) -> DataFrame:
@@ -76,7 +85,8 @@ def latest_shelf_prices(pages: DataFrame) -> DataFrame:
 
 def offers_without_sku(pages: DataFrame) -> DataFrame:
     return kept_offers(pages).filter(F.col("sku_seller").isNull()).select(
-        "account_id", "seq", "row_no", F.lit("missing_sku_seller").alias("reason"))
+        "account_id", "seq", "row_no", F.lit("missing_sku_seller").alias("reason")
+    ).dropDuplicates(["seq", "row_no"])
 
 
 def page_worklist(pages_raw: DataFrame) -> DataFrame:

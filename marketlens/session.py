@@ -19,7 +19,10 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     to Moscow wall time the same way on every cluster.  AQE coalesces the
     small shuffles of narrow days and splits skewed join partitions of the
     largest seller account.  Stored tables get standard UTC-adjusted
-    microsecond timestamps rather than the legacy INT96 encoding.
+    microsecond timestamps rather than the legacy INT96 encoding.  A small
+    file-open cost lets small landed files of pages split by row group, so
+    CPU-heavy page decoding spreads over all cores; large files split at
+    ``spark.sql.files.maxPartitionBytes`` as usual.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+               .config("spark.sql.files.openCostInBytes", str(512 * 1024))
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -178,6 +178,26 @@ def ads_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.sum(m).cast(METRIC_TYPES[m]).alias(m) for m in COUNTERS])
 
 
+def efficiency_ratios(totals: DataFrame) -> DataFrame:
+    """Daily ratios of a campaign from its ledger sums; null where the denominator is 0.
+
+    ``ctr`` = clicks / views, ``cpc`` = spend / clicks, ``cr`` = orders / clicks and
+    ``ad_cost_share`` = spend / revenue, all as doubles.  Ratios of the day's sums are
+    exact for the day, unlike averages of the per-poll ratios a statistics poll reports.
+    """
+    def ratio(num: str, den: str) -> Column:
+        return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
+    return totals.select(
+        *DAY_GROUP, *COUNTERS,
+        ratio("clicks", "views").alias("ctr"), ratio("spent", "clicks").alias("cpc"),
+        ratio("orders", "clicks").alias("cr"), ratio("spent", "revenue").alias("ad_cost_share"))
+
+
+def campaign_daily_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily click-through, cost per click, conversion and ad-cost share per campaign."""
+    return efficiency_ratios(daily_campaign_totals(spark, tables_dir))
+
+
 def poll_minus_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's newest poll minus the day's totals stored from all earlier polls.
 

@@ -40,6 +40,7 @@ QUERY_SQL = {
     "ads_ledger_stream": "ad_increments",
     "daily_campaign_totals": "daily_campaign_totals",
     "ads_daily_report": "ads_daily_report",
+    "campaign_daily_efficiency": "campaign_daily_efficiency",
     "ad_stats_flat": "ad_stats_flat",
     "ad_poll_rejects": "ad_poll_rejects",
     "report_day": "report_day",

@@ -155,6 +155,17 @@ def test_daily_report(spark, land):
     assert got[(2, date(2026, 6, 2))]["spent"] == Decimal("0.07")
 
 
+def test_campaign_efficiency(spark, land):
+    d = land(ad_stat_polls=POLLS)
+    got = {(r["account_id"], r["campaign_id"], r["day"]): r
+           for r in rows_of(ads.campaign_daily_efficiency(spark, d))}
+    c10 = got[(1, 10, date(2026, 6, 1))]
+    assert (c10["ctr"], c10["cpc"], c10["cr"]) == (8 / 170, 21.0 / 8, 2 / 8)
+    assert c10["ad_cost_share"] == 21.0 / 1500.5
+    c11 = got[(1, 11, date(2026, 6, 1))]
+    assert c11["ctr"] is None and c11["cpc"] == 0.0 and c11["ad_cost_share"] is None
+
+
 def test_flat_rows_keep_absent_and_null_apart(spark, land):
     d = land(ad_stat_polls=POLLS)
     flat = {(r["seq"], r["element_no"]): r for r in rows_of(ads.ad_stats_flat(spark, d))}

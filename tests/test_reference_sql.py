@@ -18,6 +18,7 @@ QUERIES = {
     "ad_increments": ads.ad_increments,
     "daily_campaign_totals": ads.daily_campaign_totals,
     "ads_daily_report": ads.ads_daily_report,
+    "campaign_daily_efficiency": ads.campaign_daily_efficiency,
     "ad_stats_flat": ads.ad_stats_flat,
     "ad_poll_rejects": ads.ad_poll_rejects,
     "report_day": ads.report_day,

@@ -68,10 +68,3 @@ def insert_first_wins(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     winners = first_per_key(batch, keys, order_cols).select(*target.columns)
     return target.unionByName(anti_join(winners, target, keys))
-
-
-def new_rows_first_wins(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-                        order_cols: Sequence[str]) -> DataFrame:
-    """The rows an append-only first-wins sink adds for ``batch``."""
-    winners = first_per_key(batch, keys, order_cols)
-    return winners if stored is None else anti_join(winners, stored, keys)

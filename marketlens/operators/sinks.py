@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.merge import last_per_key, new_rows_first_wins, upsert_last_wins
+from marketlens.operators.merge import anti_join, first_per_key, last_per_key, upsert_last_wins
 from marketlens.session import path_exists
 
 
@@ -55,10 +55,21 @@ def merge_last_wins_into(spark: SparkSession, path: str, batch: DataFrame, keys:
 def append_first_wins_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                            order_cols: Sequence[str], columns: Sequence[str],
                            partition_col: str = "day") -> int:
-    """Append the batch rows whose key the table lacks; returns the number appended."""
+    """Append the batch rows whose key the table lacks; returns the number appended.
+
+    The day is part of the key, so only the stored partitions of the batch's
+    days are read for the key check.
+    """
+    if partition_col not in keys:
+        raise ValueError(f"{partition_col} must be part of the key")
+    winners = first_per_key(batch, keys, order_cols).select(*columns).checkpoint(eager=True)
+    days = _touched_days(winners, partition_col)
+    if not days:
+        return 0
     stored = read_stored(spark, path, keys)
-    fresh = new_rows_first_wins(stored, batch, keys, order_cols).select(*columns)
-    return append_rows(fresh, path, partition_col)
+    if stored is not None:
+        winners = anti_join(winners, stored.filter(F.col(partition_col).isin(days)), keys)
+    return append_rows(winners, path, partition_col)
 
 
 def append_rows(rows: DataFrame, path: str, partition_col: str = "day") -> int:

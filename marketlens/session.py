@@ -22,7 +22,10 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     microsecond timestamps rather than the legacy INT96 encoding.  A small
     file-open cost lets small landed files of pages split by row group, so
     CPU-heavy page decoding spreads over all cores; large files split at
-    ``spark.sql.files.maxPartitionBytes`` as usual.
+    ``spark.sql.files.maxPartitionBytes`` as usual.  Arrow batches to the
+    page and workbook decoders are capped at 256 records: each record carries a
+    whole page or file, and the default of 10,000 would put gigabytes in one
+    Python worker.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
                .config("spark.sql.files.openCostInBytes", str(512 * 1024))
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

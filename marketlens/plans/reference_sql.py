@@ -43,6 +43,7 @@ QUERY_SQL = {
     "campaign_daily_efficiency": "campaign_daily_efficiency",
     "ad_stats_flat": "ad_stats_flat",
     "ad_poll_rejects": "ad_poll_rejects",
+    "poll_minus_stored_totals": "poll_minus_stored_totals",
     "report_day": "report_day",
     "campaign_payload_elements": "campaign_payload_elements",
     "active_campaign_ids": "active_campaign_ids",

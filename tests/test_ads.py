@@ -39,6 +39,7 @@ def _el(advert, views=None, clicks=None, spent=None, atbs=None, shks=None, reven
     return e
 
 
+# Made-up polls for the test; some bodies are deliberately empty, truncated or errors.
 POLLS = [
     _poll(1, "2026-06-01 06:00:00", [_el(10, 100, 5, 12.3, 1, 0, 0)]),
     _poll(1, "2026-06-01 06:00:00", [_el(10, 100, 5, 12.3, 1, 0, 0)]),       # copy of a landing

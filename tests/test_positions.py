@@ -26,6 +26,7 @@ def _page(*rows):
             + "\n".join(rows) + "</tbody></table></body></html>")
 
 
+# Made-up leaderboard pages and seller names for the test, with deliberately bad rows.
 PAGE_A = _page(
     _row(1, "Shop One", "12,5 %", "1&nbsp;234&#8239;567 ₽", "0,8"),
     '<tr class="lb-row lb-row-hover"><td></td><td> </td></tr>',            # all empty

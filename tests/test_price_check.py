@@ -27,6 +27,7 @@ def _pg(seq, run, snapshot, page_no, items=None, total=None, status=200, raw=Non
             "body": body}
 
 
+# Made-up price pages for the test; one body is deliberately truncated.
 BEFORE_1 = [_item("007", 1, "1299", "1000"), _item("008", 2, "10.5", None),
             _item("009", None, "5", "4"), _item("009", None, "5", "4")]
 AFTER_1 = [_item("007", 1, "1299.00", "1000"), _item("008", 2, "10.5", None),

@@ -38,6 +38,7 @@ def _cur(v):
     return {"current": v, "dynamics": 0}
 
 
+# Made-up responses for the test; some bodies are deliberately empty or truncated.
 RESPONSES = [
     _resp(1, "2026-06-02 05:00:00", [
         _item(100, "Кроссовки", frequency=_cur(50), avgPosition=_cur(3.5), openCard=_cur(9)),

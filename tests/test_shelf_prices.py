@@ -43,6 +43,7 @@ def _op(seq, at, page_no, html, run="run-1", account=1):
             "page_no": page_no, "html": html}
 
 
+# Made-up listing pages for the test, with deliberately bad offers.
 P1 = _page([_offer("A-1", "1 299 ₽", "1 200 ₽"),
             _offer("A-2", "1 299,50 ₽", "1 000,00 ₽", link="https://shelf.example/product/2"),
             _offer(None, "100 ₽", "90 ₽"),                                   # no seller SKU

@@ -2,7 +2,8 @@
 
 A snapshot is the set of landed status-200 pages of one run and side
 (``before`` or ``after``); a page landed more than once counts once, by its
-first landing.  Page 1's ``total`` fixes how many pages of 1,000 offers the
+first landing.  Bodies are parsed where they are read; only parsed items
+and page keys are shuffled.  Page 1's ``total`` fixes how many pages of 1,000 offers the
 snapshot should have.  The comparison left-joins each before item to the
 after items with the same offer and product ids (null matching null); the
 re-post payloads carry the before prices unchanged.
@@ -28,54 +29,74 @@ CSV_COLUMNS = ["run_id", "min_price", "price", "offer_id", "product_id", "min_pr
                "price_after", "offer_id_after", "equal_min_price", "equal_price"]
 
 
-def first_landings(pages: DataFrame) -> DataFrame:
-    """Status-200 pages, one per ``(run_id, snapshot, page_no)``: the lowest ``seq``.
+def _ok(pages: DataFrame) -> DataFrame:
+    return pages.filter(F.col("http_status") == 200)
 
-    ``min_by`` aggregates partially, so copies of a page landing in the same
-    task are dropped before the shuffle.
+
+def first_landing_seqs(pages: DataFrame) -> DataFrame:
+    """The lowest ``seq`` of each status-200 ``(run_id, snapshot, page_no)``.
+
+    Only keys are aggregated, partially before the shuffle; bodies never move.
     """
-    ok = pages.filter(F.col("http_status") == 200)
-    return (ok.groupBy(*PAGE_KEY)
-            .agg(F.min_by(F.struct("seq", "account_id", "body"), F.col("seq")).alias("_p"))
-            .select(*PAGE_KEY, "_p.seq", "_p.account_id", "_p.body"))
+    return _ok(pages).groupBy(*PAGE_KEY).agg(F.min("seq").alias("seq"))
 
 
-def expected_pages(first: DataFrame) -> DataFrame:
-    """``max(1, ceil(total / 1000))`` from page 1 of each run and snapshot; null if unreadable."""
-    total = J.value(J.parse_body("body"), "$.total", "bigint")
-    return (first.filter(F.col("page_no") == 1)
-            .select("run_id", "snapshot",
-                    F.when(total.isNotNull(),
-                           F.greatest(F.lit(1).cast("bigint"),
-                                      F.ceil(total / F.lit(PAGE_SIZE)).cast("bigint")))
-                    .alias("expected")))
+def expected_pages(pages: DataFrame) -> DataFrame:
+    """``max(1, ceil(total / 1000))`` from the first landing of page 1; null if unreadable."""
+    page1 = (_ok(pages).filter(F.col("page_no") == 1)
+             .select("run_id", "snapshot", "seq",
+                     J.value(J.parse_body("body"), "$.total", "bigint").alias("total")))
+    total = F.min_by("total", "seq")
+    return page1.groupBy("run_id", "snapshot").agg(
+        F.when(total.isNotNull(),
+               F.greatest(F.lit(1).cast("bigint"), F.ceil(total / F.lit(PAGE_SIZE)).cast("bigint")))
+        .alias("expected"))
 
 
-def page_items(first: DataFrame) -> DataFrame:
-    """One row per element of ``items`` of each readable page, with exact decimal prices."""
+def landed_items(pages: DataFrame) -> DataFrame:
+    """One row per element of ``items`` of every readable status-200 landing, with its ``seq``.
+
+    Bodies are parsed and exploded in the task that reads them; copies of a
+    landing are not collapsed here.
+    """
     items = J.json_array(J.parse_body("body"), "$.items")
-    exploded = first.select("account_id", *PAGE_KEY, F.posexplode(items).alias("item_no", "_i"))
+    exploded = _ok(pages).select("account_id", *PAGE_KEY, "seq",
+                                 F.posexplode(items).alias("item_no", "_i"))
     i = F.col("_i")
     return exploded.select(
-        "account_id", *PAGE_KEY, F.col("item_no").cast("int").alias("item_no"),
+        "account_id", *PAGE_KEY, "seq", F.col("item_no").cast("int").alias("item_no"),
         J.value(i, "$.offer_id", "string").alias("offer_id"),
         J.value(i, "$.product_id", "bigint").alias("product_id"),
         J.value(i, "$.price.price", "decimal(18,2)").alias("price"),
         J.value(i, "$.price.min_price", "decimal(18,2)").alias("min_price"))
 
 
-def unparsable_pages(first: DataFrame) -> DataFrame:
-    """Status-200 first landings whose body is not an object with an ``items`` array."""
-    return first.filter(J.json_array(J.parse_body("body"), "$.items").isNull()).select(
-        "account_id", *PAGE_KEY, "seq", F.lit("unparsable_body").alias("reason"))
+def page_items(pages: DataFrame) -> DataFrame:
+    """Items of the first landing of each page, with exact decimal prices.
+
+    Parsed items, not bodies, are joined to the first ``seq`` of their page;
+    an unreadable first landing leaves its page without items.  Copies of
+    the first landing are collapsed by ``(page, item_no)``.
+    """
+    items = landed_items(pages).join(first_landing_seqs(pages), [*PAGE_KEY, "seq"])
+    return (items.groupBy(*PAGE_KEY, "item_no")
+            .agg(F.first(F.struct("account_id", *ITEM_COLUMNS)).alias("_x"))
+            .select("_x.account_id", *PAGE_KEY, "item_no", *[f"_x.{c}" for c in ITEM_COLUMNS]))
+
+
+def unparsable_pages(pages: DataFrame) -> DataFrame:
+    """First landings of status-200 pages whose body is not an object with an ``items`` array."""
+    bad = (_ok(pages).filter(J.json_array(J.parse_body("body"), "$.items").isNull())
+           .select("account_id", *PAGE_KEY, "seq"))
+    return (bad.join(first_landing_seqs(pages), [*PAGE_KEY, "seq"]).dropDuplicates([*PAGE_KEY])
+            .select("account_id", *PAGE_KEY, "seq", F.lit("unparsable_body").alias("reason")))
 
 
 def snapshot_items(pages: DataFrame, within_coverage: bool = True) -> DataFrame:
     """Items of each snapshot; with ``within_coverage`` only pages 1..expected count."""
-    first = first_landings(pages)
-    items = page_items(first)
+    items = page_items(pages)
     if within_coverage:
-        items = (items.join(expected_pages(first), ["run_id", "snapshot"])
+        items = (items.join(expected_pages(pages), ["run_id", "snapshot"])
                  .filter(F.col("page_no").between(F.lit(1), F.col("expected"))).drop("expected"))
     return items
 
@@ -132,9 +153,8 @@ def outbox_rejects(items: DataFrame) -> DataFrame:
 def coverage(pages: DataFrame) -> DataFrame:
     """Per run and snapshot: expected pages, landed pages, missing page numbers, completeness."""
     pairs = pages.groupBy("run_id", "snapshot").agg(F.min("account_id").alias("account_id"))
-    first = first_landings(pages)
-    expected = expected_pages(first)
-    landed = first.select("run_id", "snapshot", "page_no")
+    expected = expected_pages(pages)
+    landed = _ok(pages).select("run_id", "snapshot", "page_no").distinct()
     in_range = F.col("page_no").between(F.lit(1), F.col("expected"))
     stats = (landed.join(expected, ["run_id", "snapshot"], "left")
              .groupBy("run_id", "snapshot")
@@ -178,7 +198,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_page_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item of every landed page with its decimal prices, whatever ``total`` says."""
-    return page_items(first_landings(_pages(spark, tables_dir))).select(
+    return page_items(_pages(spark, tables_dir)).select(
         "account_id", "run_id", "snapshot", "page_no", "item_no", *ITEM_COLUMNS[:2], "price",
         "min_price")
 
@@ -230,8 +250,7 @@ def run_price_check(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     coverage(pages).write.mode("overwrite").parquet(f"{out_dir}/coverage")
     write_text_table(outbox(items), f"{out_dir}/outbox")
     outbox_rejects(items).write.mode("overwrite").parquet(f"{out_dir}/outbox_rejects")
-    unparsable_pages(first_landings(pages)).write.mode("overwrite") \
-        .parquet(f"{out_dir}/unparsable_pages")
+    unparsable_pages(pages).write.mode("overwrite").parquet(f"{out_dir}/unparsable_pages")
     comparison = reconcile(items).checkpoint(eager=True)
     write_csv_reports(comparison, f"{out_dir}/reports")
     return verdicts(pages, comparison)

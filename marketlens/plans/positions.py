@@ -9,7 +9,7 @@ category label, and the first landing of each seller, category and day wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
@@ -204,6 +204,25 @@ def positions_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_positions(rows)
 
 
+def share_changes(stored: DataFrame) -> DataFrame:
+    """Stored days whose share differs from the previous stored day of the seller and category.
+
+    The window holds one seller's history in one category, a row per day.
+    """
+    w = Window.partitionBy("account_id", "seller", "category").orderBy("day")
+    prev = stored.select("account_id", "seller", "category", "day", "share",
+                         F.lag("day").over(w).alias("prev_day"),
+                         F.lag("share").over(w).alias("prev_share"))
+    return (prev.filter(F.col("prev_day").isNotNull()
+                        & ~F.col("share").eqNullSafe(F.col("prev_share")))
+            .select("account_id", "seller", "category", "day", "prev_day", "prev_share", "share"))
+
+
+def seller_share_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a seller's category share differs from its previous stored day."""
+    return share_changes(positions_load(spark, tables_dir))
+
+
 def run_positions_load(spark: SparkSession, tables_dir: str, table_path: str,
                        rejects_path: str | None = None, failed_pages_path: str | None = None) -> int:
     """Insert unseen keys of the landed leaderboards into positions at ``table_path``.

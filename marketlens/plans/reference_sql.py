@@ -51,6 +51,7 @@ QUERY_SQL = {
     "search_funnel_load": "search_queries",
     "search_funnel_stream": "search_queries",
     "search_funnel_by_sku": "search_funnel_by_sku",
+    "search_position_changes": "search_position_changes",
     "top_search_queries": "top_search_queries",
     "search_metrics_flat": "search_metrics_flat",
     "search_item_rejects": "search_item_rejects",

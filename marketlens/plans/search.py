@@ -187,6 +187,26 @@ def search_funnel_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.sum(m).cast("bigint").alias(m) for m in ["frequency", "clicks", "baskets", "orders"]])
 
 
+def position_changes(stored: DataFrame) -> DataFrame:
+    """Stored report days whose average position differs from the phrase's previous stored day.
+
+    Nulls compare as values: a position that becomes null, or stops being null,
+    is a change.  The window holds one phrase's history for one SKU.
+    """
+    w = Window.partitionBy("account_id", "sku", "keyword").orderBy("day")
+    prev = stored.select("account_id", "sku", "keyword", "day", "rank",
+                         F.lag("day").over(w).alias("prev_day"),
+                         F.lag("rank").over(w).alias("prev_rank"))
+    return (prev.filter(F.col("prev_day").isNotNull()
+                        & ~F.col("rank").eqNullSafe(F.col("prev_rank")))
+            .select("account_id", "sku", "keyword", "day", "prev_day", "prev_rank", "rank"))
+
+
+def search_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a phrase's average search position for a SKU moved from its previous day."""
+    return position_changes(search_funnel_load(spark, tables_dir))
+
+
 def top_search_queries(spark: SparkSession, tables_dir: str, k: int = RESULT_LIMIT) -> DataFrame:
     """Per SKU and day, the ``k`` phrases with the most add-to-cart conversion, by position.
 

@@ -144,3 +144,16 @@ def test_load_and_stream_store_the_same_rows(spark, land):
     jobs.run_positions_stream(spark, source, d, streamed, tempfile.mkdtemp(prefix="ck-"),
                               max_files_per_trigger=2)
     assert rows_of(spark.read.parquet(streamed).select(*positions.COLUMNS), positions.KEY) == want
+
+
+def test_seller_share_changes(spark, land):
+    later = [_lb(6, "2026-06-03 07:00:00", _page(_row(1, "Shop One", "20,0 %", "5 ₽", "2,0"))),
+             _lb(7, "2026-06-04 07:00:00", _page(_row(1, "Shop One", "25,5 %", "5 ₽", "2,0"))),
+             _lb(8, "2026-06-05 07:00:00", _page(_row(1, "Shop One", "25,5 %", "6 ₽", "2,0")))]
+    d = land(leaderboard_pages=PAGES + later, seller_aliases=ALIASES, category_tree=TREE,
+             category_labels=LABELS)
+    got = rows_of(positions.seller_share_changes(spark, d), ["category", "day"])
+    # Kids: 12.5 on June 1, 20.0 on June 2, 25.5 on June 3 and 4; Toys has one day.
+    assert [(r["category"], r["day"], r["prev_day"], r["prev_share"], r["share"]) for r in got] == [
+        ("Kids", date(2026, 6, 2), date(2026, 6, 1), 12.5, 20.0),
+        ("Kids", date(2026, 6, 3), date(2026, 6, 2), 20.0, 25.5)]

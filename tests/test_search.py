@@ -220,3 +220,15 @@ def test_stream_equals_batch_for_any_split(spark):
         jobs.run_search_funnel_stream(spark, source, table, tempfile.mkdtemp(prefix="ck-"),
                                       max_files_per_trigger=1)
         assert rows_of(spark.read.parquet(table).select(*search.COLUMNS), ORDER) == want
+
+
+def test_position_changes(spark, land):
+    rows = [_resp(1, "2026-06-02 05:00:00", [_item(100, "a", avgPosition=_cur(3.0)),
+                                             _item(100, "b", avgPosition=_cur(1.0))]),
+            _resp(2, "2026-06-03 05:00:00", [_item(100, "a", avgPosition=_cur(2.5)),
+                                             _item(100, "b", avgPosition=_cur(1.0))]),
+            _resp(3, "2026-06-04 05:00:00", [_item(100, "a", avgPosition=_cur(None))])]
+    d = land(search_responses=rows)
+    got = rows_of(search.search_position_changes(spark, d), ["keyword", "day"])
+    assert [(r["keyword"], r["day"], r["prev_rank"], r["rank"]) for r in got] == [
+        ("a", date(2026, 6, 2), 3.0, 2.5), ("a", date(2026, 6, 3), 2.5, None)]

@@ -37,8 +37,8 @@ def parse_ruble_amount(cell: Column | str) -> Column:
     stops at the comma); no run, or a run of spaces only, gives null.
     """
     run = F.regexp_extract(_col(cell), f"([0-9{AMOUNT_SPACE}]+){RUBLE_SIGN}", 1)
-    digits = F.regexp_replace(run, f"[{AMOUNT_SPACE}]", "")
-    return F.when(digits != "", digits.try_cast("bigint"))
+    # An empty run casts to null.
+    return F.regexp_replace(run, f"[{AMOUNT_SPACE}]", "").try_cast("bigint")
 
 
 def parse_comma_decimal(cell: Column | str) -> Column:
@@ -48,8 +48,9 @@ def parse_comma_decimal(cell: Column | str) -> Column:
     gives 12.0 and ``'1 234,5'`` gives 1.0; ``','`` or ``'1,2,3'`` give null.
     """
     run = F.regexp_extract(_col(cell), "([0-9,]+)", 1)
-    number = F.regexp_replace(run, ",", ".")
-    return F.when(number.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), number.try_cast("double"))
+    # Only digits and points remain, so the cast rejects exactly the non-numbers
+    # ("", ".", "1.2.3").
+    return F.regexp_replace(run, ",", ".").try_cast("double")
 
 
 def clean_price(text: Column | str) -> Column:
@@ -58,8 +59,9 @@ def clean_price(text: Column | str) -> Column:
     ``'1 299 ₽'`` gives 1299 and ``'1 299,50 ₽'`` gives 129950; an empty
     result or one that is not a number (``'-'``, ``'1-2'``) gives null.
     """
-    kept = F.regexp_replace(_col(text), "[^0-9-]", "")
-    return F.when(kept.rlike(r"^-?[0-9]+$"), kept.try_cast("bigint"))
+    # Only digits and minus signs remain, so the cast rejects exactly the
+    # non-numbers ("", "-", "1-2").
+    return F.regexp_replace(_col(text), "[^0-9-]", "").try_cast("bigint")
 
 
 def normalize_sku(number: Column | str) -> Column:

@@ -16,7 +16,6 @@ from marketlens.functions import text as tx
 from marketlens.functions.money import cofinancing_rate as cofinancing_expr
 from marketlens.functions.time import moscow_day
 from marketlens.operators.merge import last_per_key
-from marketlens.operators.sequence import has_bad, prefix_before_first
 from marketlens.sources.html_pages import decode_offer_pages
 from marketlens.sources.landed import read_table
 
@@ -35,33 +34,27 @@ def exploded_offers(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["seq", "row_no"]))
 
 
-def parse_offer(r: Column) -> Column:
+def is_bad_offer(r: Column) -> Column:
+    """A missing price node, a price without digits, or a seller price of 0."""
     my_price = tx.clean_price(r["price_text"])
-    shelf = tx.clean_price(r["showcase_text"])
-    bad = (r["price_text"].isNull() | r["showcase_text"].isNull() | my_price.isNull()
-           | shelf.isNull() | (my_price == 0))
-    return F.struct(
-        r["row_no"].alias("row_no"),
-        F.when(F.coalesce(r["sku_text"], F.lit("")) != "", r["sku_text"]).alias("sku_seller"),
-        my_price.alias("my_price"), shelf.alias("price_in_display"),
-        cofinancing_expr(my_price, shelf).alias("cofinancing"),
-        tx.first_product_url(r["hrefs"]).alias("link"),
-        F.coalesce(bad, F.lit(True)).alias("bad"))
+    return my_price.isNull() | tx.clean_price(r["showcase_text"]).isNull() | (my_price == 0)
 
 
 def page_offers(pages: DataFrame) -> DataFrame:
-    """Per page: parsed offers before the first bad one, and whether the page failed.
+    """Per page: how many offers precede the first bad one, and whether the page failed.
 
-    The offers are parsed in a projection of their own: the prefix rule reads
-    the parsed array several times, and Spark keeps an expensive expression
-    that is read more than once from being inlined into each use.
+    Only the bad-offer test runs inside the array (where Spark evaluates
+    lambdas without code generation); the offers themselves are parsed after
+    they are exploded, by compiled expressions.
     """
     page_cols = ["run_id", "account_id", "seq", "captured_at", "page_no"]
-    parsed = pages.select(*page_cols, F.transform(F.col("rows"), parse_offer).alias("_parsed"))
-    return parsed.select(
-        *page_cols,
-        prefix_before_first(F.col("_parsed"), lambda x: x["bad"]).alias("kept"),
-        has_bad(F.col("_parsed"), lambda x: x["bad"]).alias("failed"))
+    first_bad = F.array_position(F.transform(F.col("rows"), is_bad_offer), F.lit(True))
+    marked = pages.select(*page_cols, "rows", first_bad.alias("_first_bad"))
+    return marked.select(
+        *page_cols, "rows",
+        F.when(F.col("_first_bad") == 0, F.size("rows"))
+         .otherwise(F.col("_first_bad") - 1).alias("kept_count"),
+        (F.col("_first_bad") > 0).alias("failed"))
 
 
 def kept_offers(pages: DataFrame) -> DataFrame:
@@ -70,10 +63,20 @@ def kept_offers(pages: DataFrame) -> DataFrame:
     Copies of a landing are not collapsed: they share ``seq`` and offer order,
     so they cannot change a last-wins result.
     """
-    return (page_offers(pages)
-            .select("account_id", "seq", moscow_day("captured_at").alias("day"),
-                    F.explode("kept").alias("_o"))
-            .select("account_id", "seq", "day", "_o.*").drop("bad"))
+    offers = (page_offers(pages)
+              .select("account_id", "seq", "captured_at", "kept_count",
+                      F.posexplode("rows").alias("_pos", "_r"))
+              .filter(F.col("_pos") < F.col("kept_count")))
+    r = F.col("_r")
+    my_price = tx.clean_price(r["price_text"])
+    shelf = tx.clean_price(r["showcase_text"])
+    return offers.select(
+        "account_id", "seq", moscow_day("captured_at").alias("day"),
+        r["row_no"].alias("row_no"),
+        F.when(F.coalesce(r["sku_text"], F.lit("")) != "", r["sku_text"]).alias("sku_seller"),
+        my_price.alias("my_price"), shelf.alias("price_in_display"),
+        cofinancing_expr(my_price, shelf).alias("cofinancing"),
+        tx.first_product_url(r["hrefs"]).alias("link"))
 
 
 def latest_shelf_prices(pages: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def page_worklist(pages_raw: DataFrame) -> DataFrame:
 def run_summary(pages: DataFrame) -> DataFrame:
     """Per run: pages without a bad offer, failed pages with their numbers, offers kept."""
     per_page = (page_offers(pages).select("run_id", "account_id", "seq", "page_no", "failed",
-                                          F.size("kept").alias("_kept"))
+                                          F.col("kept_count").alias("_kept"))
                 .dropDuplicates(["seq"]))
     return per_page.groupBy("run_id").agg(
         F.min("account_id").alias("account_id"),

@@ -49,7 +49,14 @@ def _attr(attrs, key):
     return None
 
 
-class _TableRows(HTMLParser):
+class _FastParser(HTMLParser):
+    """``HTMLParser`` without line and column tracking, which only serves error messages."""
+
+    def updatepos(self, i, j):
+        return j
+
+
+class _TableRows(_FastParser):
     """Cells of ``tr`` elements carrying all of the given classes."""
 
     def __init__(self, row_classes: Sequence[str]):
@@ -129,7 +136,7 @@ def table_rows(html: str | None, row_classes: Sequence[str] = LEADERBOARD_ROW_CL
     return parser.finish()
 
 
-class _OfferRows(HTMLParser):
+class _OfferRows(_FastParser):
     """Offer rows with their tagged nodes and links, plus the first pagination block."""
 
     def __init__(self, row_attribute: str, fields: dict[str, str], pager_class: str):

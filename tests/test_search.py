@@ -232,3 +232,23 @@ def test_position_changes(spark, land):
     got = rows_of(search.search_position_changes(spark, d), ["keyword", "day"])
     assert [(r["keyword"], r["day"], r["prev_rank"], r["rank"]) for r in got] == [
         ("a", date(2026, 6, 2), 3.0, 2.5), ("a", date(2026, 6, 3), 2.5, None)]
+
+
+def test_stream_restart_resumes_without_loss(spark):
+    schema = SCHEMAS["search_responses"]
+    source = tempfile.mkdtemp(prefix="search-restart-")
+    table = os.path.join(tempfile.mkdtemp(prefix="search-restart-t-"), "search_queries")
+    checkpoint = tempfile.mkdtemp(prefix="search-restart-ck-")
+
+    def land_seqs(seqs):
+        part = [r for r in RESPONSES if r["seq"] in seqs]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in part], schema) \
+            .coalesce(1).write.mode("append").parquet(source)
+
+    land_seqs({1, 2, 3, 4})
+    jobs.run_search_funnel_stream(spark, source, table, checkpoint, max_files_per_trigger=1)
+    land_seqs({5, 6, 7, 8})
+    jobs.run_search_funnel_stream(spark, source, table, checkpoint, max_files_per_trigger=1)
+    jobs.run_search_funnel_stream(spark, source, table, checkpoint, max_files_per_trigger=1)
+    got = rows_of(spark.read.parquet(table).select(*search.COLUMNS), ORDER)
+    assert got == _expected_table(RESPONSES)

@@ -254,8 +254,6 @@ CAMPAIGN_LISTS = [
          {"advertId": 5, "type": 8, "status": 9}, {"advertId": 6, "status": 11},
          {"advertId": None, "status": 9}, {"advertId": 5, "status": 9}, {"advertId": 0, "status": 9},
          {"status": 9}, {"advertId": 7}])},
-    {"run_id": "c1", "account_id": 1, "captured_at": utc("2026-06-01 21:30:00"), "seq": 1,
-     "http_status": 200, "body": "[]"},
     {"run_id": "c2", "account_id": 1, "captured_at": utc("2026-06-02 08:00:00"), "seq": 2,
      "http_status": 200, "body": json.dumps([{"advertId": 6, "status": 11}])},
     {"run_id": "c3", "account_id": 2, "captured_at": utc("2026-06-02 08:00:00"), "seq": 3,
@@ -267,7 +265,7 @@ CAMPAIGN_LISTS = [
 
 def test_campaign_elements_and_running_ids(spark, land):
     # seq 1 is landed twice: its elements appear once each.
-    lists = [CAMPAIGN_LISTS[0]] * 2 + CAMPAIGN_LISTS[2:]
+    lists = [CAMPAIGN_LISTS[0]] * 2 + CAMPAIGN_LISTS[1:]
     d = land(campaign_lists=lists)
     els = rows_of(ads.campaign_payload_elements(spark, d), ["seq", "element_no"])
     assert [(r["seq"], r["element_no"], r["advert_id"], r["status"]) for r in els] == [
@@ -289,3 +287,14 @@ def test_report_day(spark, land):
     assert [r["seq"] for r in got] == [1, 2]
     assert got[0]["moscow_time"] == datetime(2026, 6, 1, 9, 0, 0)
     assert (got[0]["today_label"], got[0]["yesterday_label"]) == ("01.06.2026", "31.05.2026")
+
+
+def test_load_side_outputs(spark, land):
+    d = land(ad_stat_polls=POLLS, campaign_lists=CAMPAIGN_LISTS)
+    base = tempfile.mkdtemp(prefix="ads-side-")
+    ads.run_ads_ledger_load(spark, d, f"{base}/ad_ledger", rejects_path=f"{base}/rejects",
+                            requests_path=f"{base}/requests")
+    rejects = {(r["seq"], r["element_no"]) for r in rows_of(spark.read.parquet(f"{base}/rejects"))}
+    assert rejects == {(7, None), (10, None), (13, 0), (13, 1), (13, 2)}
+    requests = rows_of(spark.read.json(f"{base}/requests"))
+    assert [r["seq"] for r in requests] == [1]

@@ -157,3 +157,14 @@ def test_seller_share_changes(spark, land):
     assert [(r["category"], r["day"], r["prev_day"], r["prev_share"], r["share"]) for r in got] == [
         ("Kids", date(2026, 6, 2), date(2026, 6, 1), 12.5, 20.0),
         ("Kids", date(2026, 6, 3), date(2026, 6, 2), 20.0, 25.5)]
+
+
+def test_load_side_outputs(spark, land):
+    d = _tables(land)
+    base = tempfile.mkdtemp(prefix="pos-side-")
+    positions.run_positions_load(spark, d, f"{base}/positions", rejects_path=f"{base}/rejects",
+                                 failed_pages_path=f"{base}/failed")
+    rejects = {(r["seq"], r["row_no"], r["reason"]) for r in rows_of(spark.read.parquet(f"{base}/rejects"))}
+    assert rejects == {(3, 0, "unlabelled_category")}
+    failed = sorted(r["seq"] for r in rows_of(spark.read.parquet(f"{base}/failed")))
+    assert failed == [1, 2, 5]

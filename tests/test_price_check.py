@@ -113,3 +113,20 @@ def test_csv_report_round_trip(spark, land):
     assert len(files) == 2
     with open(sorted(files)[0], encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(pc.CSV_COLUMNS)
+
+
+def test_run_writes_every_side_output(spark, land):
+    d = land(price_pages=PAGES)
+    out = tempfile.mkdtemp(prefix="price-run-")
+    verdicts = {r["run_id"]: r["verdict"] for r in rows_of(pc.run_price_check(spark, d, out))}
+    assert verdicts == {"run-1": False, "run-2": False, "run-3": True, "run-4": True}
+    outbox = [json.loads(r["payload"]) for r in rows_of(spark.read.json(f"{out}/outbox"))]
+    assert len(outbox) == 5 and all(len(p["prices"]) == 1 for p in outbox)
+    rejects = {r["offer_id"] for r in rows_of(spark.read.parquet(f"{out}/outbox_rejects"))}
+    assert rejects == {"008", "010"}
+    unparsable = [(r["run_id"], r["page_no"]) for r in rows_of(spark.read.parquet(f"{out}/unparsable_pages"))]
+    assert unparsable == [("run-3", 1)]
+    coverage = {(r["run_id"], r["snapshot"]): r["missing"]
+                for r in rows_of(spark.read.parquet(f"{out}/coverage"))}
+    assert coverage[("run-1", "after")] == [2]
+    assert len(rows_of(spark.read.option("header", True).csv(f"{out}/reports"))) == 7

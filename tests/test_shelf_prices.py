@@ -135,3 +135,15 @@ def test_overlapping_loads_and_stream(spark, land):
     jobs.run_shelf_prices_stream(spark, source, streamed, tempfile.mkdtemp(prefix="ck-"),
                                  max_files_per_trigger=1)
     assert rows_of(spark.read.parquet(streamed).select(*sp.COLUMNS), sp.KEY) == want
+
+
+def test_load_side_outputs(spark, land):
+    d = land(offer_pages=PAGES)
+    base = tempfile.mkdtemp(prefix="shelf-side-")
+    sp.run_shelf_prices_load(spark, d, f"{base}/shelf_prices", worklist_path=f"{base}/worklist",
+                             summary_path=f"{base}/summary", rejects_path=f"{base}/rejects")
+    assert len(rows_of(spark.read.parquet(f"{base}/worklist"))) == 5
+    assert {r["run_id"] for r in rows_of(spark.read.parquet(f"{base}/summary"))} == {
+        "run-1", "run-2", "run-3"}
+    rejects = [(r["seq"], r["row_no"], r["reason"]) for r in rows_of(spark.read.parquet(f"{base}/rejects"))]
+    assert rejects == [(1, 2, "missing_sku_seller")]

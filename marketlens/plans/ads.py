@@ -221,6 +221,31 @@ def poll_minus_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
           for m in COUNTERS])
 
 
+def poll_gaps(polls: DataFrame) -> DataFrame:
+    """Per account and Moscow day with readable polls: polls, hours covered, hours missing.
+
+    A readable poll is a status-200 landing whose body is a JSON array (an empty
+    array included).  Hours are collected as a set per account and day, at most
+    24 values, so the aggregation stays partial however many polls a day has.
+    """
+    readable = polls.filter((F.col("http_status") == 200)
+                            & J.json_array(J.parse_body("body")).isNotNull())
+    t = moscow_wall_time("captured_at")
+    per_poll = readable.select("account_id", F.to_date(t).alias("day"),
+                               F.hour(t).alias("hour"), "seq")
+    days = per_poll.groupBy("account_id", "day").agg(
+        F.count_distinct("seq").alias("polls"), F.collect_set("hour").alias("_hours"))
+    return days.select(
+        "account_id", "day", "polls", F.size("_hours").cast("int").alias("hours_covered"),
+        F.array_sort(F.array_except(F.sequence(F.lit(0), F.lit(23)), F.col("_hours")))
+        .alias("missing_hours"))
+
+
+def ad_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moscow hours of each account and day without a readable statistics poll."""
+    return poll_gaps(read_table(spark, tables_dir, "ad_stat_polls"))
+
+
 def report_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moscow poll time, today and yesterday with their ``dd.MM.yyyy`` labels, per landing."""
     polls = read_table(spark, tables_dir, "ad_stat_polls").select("seq", "captured_at") \

@@ -44,6 +44,7 @@ QUERY_SQL = {
     "ad_stats_flat": "ad_stats_flat",
     "ad_poll_rejects": "ad_poll_rejects",
     "poll_minus_stored_totals": "poll_minus_stored_totals",
+    "ad_poll_gaps": "ad_poll_gaps",
     "report_day": "report_day",
     "campaign_payload_elements": "campaign_payload_elements",
     "active_campaign_ids": "active_campaign_ids",

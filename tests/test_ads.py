@@ -298,3 +298,14 @@ def test_load_side_outputs(spark, land):
     assert rejects == {(7, None), (10, None), (13, 0), (13, 1), (13, 2)}
     requests = rows_of(spark.read.json(f"{base}/requests"))
     assert [r["seq"] for r in requests] == [1]
+
+
+def test_poll_gaps(spark, land):
+    d = land(ad_stat_polls=POLLS)
+    got = {(r["account_id"], r["day"]): r for r in rows_of(ads.ad_poll_gaps(spark, d))}
+    june1 = got[(1, date(2026, 6, 1))]
+    # Readable polls on June 1 (Moscow): seqs 1-5, 9 (an empty array) and 11; seq 8 is
+    # JSON null, not an array, and seqs 7 and 10 do not parse.
+    assert june1["polls"] == 7 and june1["hours_covered"] == 5
+    assert june1["missing_hours"] == [h for h in range(24) if h not in (9, 10, 11, 12, 23)]
+    assert got[(1, date(2026, 6, 2))]["missing_hours"] == list(range(1, 24))

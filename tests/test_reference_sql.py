@@ -22,6 +22,7 @@ QUERIES = {
     "ad_stats_flat": ads.ad_stats_flat,
     "ad_poll_rejects": ads.ad_poll_rejects,
     "poll_minus_stored_totals": ads.poll_minus_stored_totals,
+    "ad_poll_gaps": ads.ad_poll_gaps,
     "report_day": ads.report_day,
     "campaign_payload_elements": ads.campaign_payload_elements,
     "active_campaign_ids": ads.active_campaign_ids,

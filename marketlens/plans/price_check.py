@@ -11,7 +11,7 @@ re-post payloads carry the before prices unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,6 +230,35 @@ def price_update_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox(items)
 
 
+def run_history(pages: DataFrame, comparison: DataFrame) -> DataFrame:
+    """Every run of each account in start order, with its outcome and the previous run's.
+
+    A run starts at its earliest landing.  The window holds one account's runs,
+    a few a day, never its offers.
+    """
+    runs = pages.groupBy("run_id").agg(F.min("account_id").alias("account_id"),
+                                       F.min("captured_at").alias("started_at"))
+    outcome = comparison.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~(F.col("equal_min_price") & F.col("equal_price"))).alias("failing"))
+    w = Window.partitionBy("account_id").orderBy("started_at", "run_id")
+    joined = runs.join(outcome, "run_id", "left").select(
+        "account_id", "run_id", "started_at",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("failing", F.lit(0)).cast("bigint").alias("failing"))
+    verdict = F.col("failing") == 0
+    return joined.select(
+        "account_id", "run_id", "started_at", "rows", "failing", verdict.alias("verdict"),
+        F.lag("run_id").over(w).alias("previous_run_id"),
+        F.lag(verdict).over(w).alias("previous_verdict"))
+
+
+def price_check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's price-check runs in time order with rows, failing rows and verdicts."""
+    pages = _pages(spark, tables_dir)
+    return run_history(pages, reconcile(snapshot_items(pages)))
+
+
 def price_check_csv(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Write each run's comparison as a CSV report and read its lines back."""
     from marketlens.session import scratch_path

@@ -63,5 +63,6 @@ QUERY_SQL = {
     "price_check_run": "price_comparison",
     "price_reconciliation": "price_reconciliation",
     "price_check_verdict": "price_check_verdict",
+    "price_check_history": "price_check_history",
     "price_page_coverage": "price_page_coverage",
 }

@@ -130,3 +130,13 @@ def test_run_writes_every_side_output(spark, land):
                 for r in rows_of(spark.read.parquet(f"{out}/coverage"))}
     assert coverage[("run-1", "after")] == [2]
     assert len(rows_of(spark.read.option("header", True).csv(f"{out}/reports"))) == 7
+
+
+def test_run_history(spark, land):
+    d = land(price_pages=PAGES)
+    got = rows_of(pc.price_check_history(spark, d), ["run_id"])
+    # All runs start together, so the run id orders them.
+    assert [(r["run_id"], r["rows"], r["failing"], r["verdict"], r["previous_run_id"],
+             r["previous_verdict"]) for r in got] == [
+        ("run-1", 5, 2, False, None, None), ("run-2", 2, 2, False, "run-1", False),
+        ("run-3", 0, 0, True, "run-2", False), ("run-4", 0, 0, True, "run-3", True)]

@@ -40,6 +40,7 @@ QUERIES = {
     "price_check_run": price_check.price_check_run,
     "price_reconciliation": price_check.price_reconciliation,
     "price_check_verdict": price_check.price_check_verdict,
+    "price_check_history": price_check.price_check_history,
     "price_page_coverage": price_check.price_page_coverage,
 }
 

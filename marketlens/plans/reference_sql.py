@@ -53,6 +53,7 @@ QUERY_SQL = {
     "search_funnel_stream": "search_queries",
     "search_funnel_by_sku": "search_funnel_by_sku",
     "search_position_changes": "search_position_changes",
+    "search_funnel_conversion": "search_funnel_conversion",
     "top_search_queries": "top_search_queries",
     "search_metrics_flat": "search_metrics_flat",
     "search_item_rejects": "search_item_rejects",

@@ -187,6 +187,22 @@ def search_funnel_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.sum(m).cast("bigint").alias(m) for m in ["frequency", "clicks", "baskets", "orders"]])
 
 
+def funnel_conversion(by_sku: DataFrame) -> DataFrame:
+    """Funnel ratios of each SKU and day; null where the denominator is 0 or null."""
+    def ratio(num: str, den: str):
+        return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
+    return by_sku.select(
+        "account_id", "sku", "day", "frequency", "clicks", "baskets", "orders",
+        ratio("clicks", "frequency").alias("click_rate"),
+        ratio("baskets", "clicks").alias("basket_rate"),
+        ratio("orders", "baskets").alias("order_rate"))
+
+
+def search_funnel_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU and report day: clicks per search, baskets per click and orders per basket."""
+    return funnel_conversion(search_funnel_by_sku(spark, tables_dir))
+
+
 def position_changes(stored: DataFrame) -> DataFrame:
     """Stored report days whose average position differs from the phrase's previous stored day.
 

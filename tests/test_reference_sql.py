@@ -30,6 +30,7 @@ QUERIES = {
     "search_funnel_load": search.search_funnel_load,
     "search_funnel_by_sku": search.search_funnel_by_sku,
     "search_position_changes": search.search_position_changes,
+    "search_funnel_conversion": search.search_funnel_conversion,
     "top_search_queries": search.top_search_queries,
     "search_metrics_flat": search.search_metrics_flat,
     "search_item_rejects": search.search_item_rejects,

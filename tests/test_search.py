@@ -252,3 +252,11 @@ def test_stream_restart_resumes_without_loss(spark):
     jobs.run_search_funnel_stream(spark, source, table, checkpoint, max_files_per_trigger=1)
     got = rows_of(spark.read.parquet(table).select(*search.COLUMNS), ORDER)
     assert got == _expected_table(RESPONSES)
+
+
+def test_funnel_conversion(spark, land):
+    d = land(search_responses=RESPONSES)
+    got = {(r["sku"], r["day"]): r for r in rows_of(search.search_funnel_conversion(spark, d))}
+    r = got[(100, date(2026, 6, 1))]
+    assert r["click_rate"] == r["clicks"] / r["frequency"]
+    assert r["order_rate"] == r["orders"] / r["baskets"]

@@ -223,6 +223,38 @@ def seller_share_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_changes(positions_load(spark, tables_dir))
 
 
+TOP_SELLERS = 3
+HALF_SHARE = 50.0
+
+
+def share_concentration(stored: DataFrame, top: int = TOP_SELLERS) -> DataFrame:
+    """Per account, category and day: sellers, their total share, the top sellers' share,
+    and how many leading sellers reach half of the category (null if they never do).
+
+    Shares are percentages as shown on the leaderboard.  Both windows and the final
+    grouping share one partitioning, so the plan has a single shuffle; a category-day
+    holds only the sellers listed on its leaderboard.
+    """
+    group = ["account_id", "category", "day"]
+    w = Window.partitionBy(*group).orderBy(F.col("share").desc(), F.col("seller"))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = stored.select(*group, "seller", "share",
+                           F.row_number().over(w).alias("_rank"),
+                           F.sum("share").over(running).alias("_cumulative"))
+    return ranked.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("share").alias("total_share"),
+        F.sum(F.when(F.col("_rank") <= top, F.col("share"))).alias("top_share"),
+        F.min(F.when(F.col("_cumulative") >= HALF_SHARE, F.col("_rank"))).cast("int")
+        .alias("sellers_to_half"))
+
+
+def category_share_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated each category's leaderboard is per day: top-seller share and
+    the number of sellers that hold half of it."""
+    return share_concentration(positions_load(spark, tables_dir))
+
+
 def run_positions_load(spark: SparkSession, tables_dir: str, table_path: str,
                        rejects_path: str | None = None, failed_pages_path: str | None = None) -> int:
     """Insert unseen keys of the landed leaderboards into positions at ``table_path``.

@@ -168,3 +168,17 @@ def test_load_side_outputs(spark, land):
     assert rejects == {(3, 0, "unlabelled_category")}
     failed = sorted(r["seq"] for r in rows_of(spark.read.parquet(f"{base}/failed")))
     assert failed == [1, 2, 5]
+
+
+def test_category_share_concentration(spark, land):
+    page = _page(_row(1, "A", "30,0 %", "5 ₽", "1,0"), _row(2, "B", "15,0 %", "5 ₽", "1,0"),
+                 _row(3, "C", "15,0 %", "5 ₽", "1,0"), _row(4, "D", "5,0 %", "5 ₽", "1,0"))
+    small = _page(_row(1, "E", "20,0 %", "5 ₽", "1,0"))
+    d = land(leaderboard_pages=[_lb(1, "2026-06-02 07:00:00", page),
+                                _lb(2, "2026-06-02 07:00:00", small, leaf="leaf-2")],
+             seller_aliases=ALIASES, category_tree=TREE, category_labels=LABELS)
+    got = {r["category"]: r for r in rows_of(positions.category_share_concentration(spark, d))}
+    kids = got["Kids"]
+    assert (kids["sellers"], kids["total_share"], kids["top_share"], kids["sellers_to_half"]) == (
+        4, 65.0, 60.0, 3)
+    assert got["Toys"]["sellers_to_half"] is None and got["Toys"]["top_share"] == 20.0

@@ -89,7 +89,11 @@ def _spread(df: DataFrame, partition_col: str, keys: Sequence[str]) -> DataFrame
 
 
 def write_csv_per_group(df: DataFrame, path: str, group_col: str, folder_col: str = "report") -> None:
-    """One CSV file with a header row per value of ``group_col``, the column kept in the file."""
+    """One CSV file with a header row per value of ``group_col``, the column kept in the file.
+
+    One file per group means one writing task per group, so groups must be of report
+    size (such as one price-check run's comparison), not whole tables.
+    """
     (df.withColumn(folder_col, F.col(group_col)).repartition(folder_col)
      .write.mode("overwrite").option("header", True).partitionBy(folder_col).csv(path))
 

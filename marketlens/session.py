@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MOSCOW_OFFSET = "+03:00"
 
@@ -73,19 +72,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def is_local_dir(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def write_scratch(df: DataFrame, purpose: str) -> DataFrame:
+    """Store ``df`` as a scratch table in the shared folder and return it read back.
+
+    This cuts the lineage: the rows are computed once, survive the loss of an
+    executor, and are deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    fs, hpath = hadoop_path(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop filesystem that holds ``path``, and the path as that filesystem names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, on local disk or any Hadoop filesystem."""
-    if is_local_dir(path):
-        return os.path.exists(local_os_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists on the filesystem that Spark would use for it."""
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)

@@ -8,12 +8,12 @@ where rows are small, instead of shuffling raw bodies.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketlens.session import is_local_dir, local_os_path
+from marketlens.session import hadoop_path
+
+OLDEST_FILE_AGE = "36500d"
 
 _ENVELOPE = [
     T.StructField("run_id", T.StringType()),
@@ -75,12 +75,15 @@ def read_stream(spark: SparkSession, path: str, name: str,
 
     ``path`` is either a folder that receives landed Parquet files or a single
     Parquet file; a single file is read through its parent folder with a glob
-    filter, because a file source watches folders.
+    filter, because a file source watches folders.  Files count however old
+    their dates are, so landings may be copied in with their dates kept.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    reader = (spark.readStream.schema(SCHEMAS[name]).format("parquet")
+              .option("maxFileAge", OLDEST_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_local_dir(path) and os.path.isfile(local_os_path(path)):
-        parent, base = os.path.split(local_os_path(path))
-        return reader.option("pathGlobFilter", base).load(parent)
+    fs, source = hadoop_path(spark, path)
+    if fs.exists(source) and fs.getFileStatus(source).isFile():
+        return (reader.option("pathGlobFilter", source.getName())
+                .load(source.getParent().toString()))
     return reader.load(path)

@@ -83,7 +83,7 @@ def _bit_table(seeds: DataFrame) -> np.ndarray:
     bits = F.explode(F.array(*[F.col("seed").bitwiseXOR(F.lit(m)) for m in masks])).alias("hash")
     bit = F.col("hash").bitwiseAND(F.lit(2 ** TABLE_BITS - 1))
     cells = (seeds.select(bits).select(F.shiftright(bit, 3).alias("cell"),
-                                       F.expr(f"shiftleft(1, int(hash & 7))").alias("bit"))
+                                       F.expr("shiftleft(1, int(hash & 7))").alias("bit"))
              .groupBy("cell").agg(F.bit_or("bit").alias("bits")))
     for row in cells.toLocalIterator():
         table[row.cell] = row.bits
@@ -111,7 +111,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.  An overlap is fifteen aligned words of which twelve or more are equal.
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case.  Returns one row
     for each distinct pair: doc_id, item_id and n_equal, the equal words of the best fifteen.
-    Texts under ten words (and null or empty ones) never overlap.
+    Items and texts under twelve words (and null or empty ones) never overlap.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string"))
     seeds = write_scratch(items.mapInArrow(_seed_batches(), _SEED_SCHEMA).distinct(), "benchmark-seeds")

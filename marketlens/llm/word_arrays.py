@@ -80,11 +80,39 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
     after[edges[edges > 0] - 1] = False
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
-    return Words(start, end, _span_hashes(data[inside], end - start, fold_case),
+    return Words(start, end, span_hashes(data[inside], end - start, fold_case),
                  np.searchsorted(start, offsets))
 
 
-def _span_hashes(data: np.ndarray, lengths: np.ndarray, fold_case: bool) -> np.ndarray:
+def row_sums(values: np.ndarray, row_first: np.ndarray) -> np.ndarray:
+    """Sum of the values of each row, given each row's first value."""
+    sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    return sums[row_first[1:]] - sums[row_first[:-1]]
+
+
+def repeated(keys: np.ndarray, rows: np.ndarray, later_only: bool = False) -> np.ndarray:
+    """Marks the keys that occur more than once in their row; ``later_only`` leaves out the first of each."""
+    order = np.lexsort((keys, rows))
+    same = (keys[order][1:] == keys[order][:-1]) & (rows[order][1:] == rows[order][:-1])
+    marks = np.zeros(len(keys), bool)
+    marks[order[1:][same]] = True
+    if not later_only:
+        marks[order[:-1][same]] = True
+    return marks
+
+
+def repeated_window_words(words: Words, size: int = 3) -> np.ndarray:
+    """Words of each row that lie in a window of ``size`` words found twice or more in the row."""
+    starts = window_starts(words.row_first, size)
+    covered = np.zeros(len(words.hash), bool)
+    if len(starts):
+        found = starts[repeated(sequence_hashes(words.hash, tuple(range(size)))[starts], words.rows()[starts])]
+        for k in range(size):
+            covered[found + k] = True
+    return row_sums(covered, words.row_first)
+
+
+def span_hashes(data: np.ndarray, lengths: np.ndarray, fold_case: bool) -> np.ndarray:
     """Hash consecutive spans that together make up ``data``; no span is empty."""
     if not len(lengths):
         return np.empty(0, np.uint64)

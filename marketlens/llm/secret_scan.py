@@ -28,6 +28,7 @@ KINDS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED_CHARS = 12
+BLANK = "[credential]"
 #: A value found with more owners than this is a copied example.
 LIVE_OWNERS = 1
 
@@ -102,6 +103,29 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
     return counted.unionByName(without).drop("row_id")
 
 
+def blank_secrets(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """The documents with live-looking credentials in ``text`` replaced by ``BLANK``; all else stays.
+
+    Takes what :func:`scan_secrets` takes.  Spans found with one owner only are blanked, copied examples stay.
+    """
+    live = (scan_secrets(documents, repository, owner)
+            .select("doc_id", F.filter("spans", lambda s: s["n_owners"] <= LIVE_OWNERS).alias("live_spans"))
+            .filter(F.size("live_spans") > 0).dropDuplicates(["doc_id"]))
+
+    def add(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        gap = F.substring(F.col("text"), state["at"] + 1, start - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+            span["end"] > state["at"], F.concat(state["text"], gap, F.lit(BLANK))).otherwise(state["text"])
+            .alias("text"))
+
+    blanked = F.aggregate("live_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
+                          lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    joined = documents.join(live, "doc_id", "left")
+    return joined.select(*[F.when(F.col("live_spans").isNull(), F.col("text")).otherwise(blanked).alias("text")
+                           if name == "text" else F.col(name) for name in documents.columns])
+
+
 def secret_report(scanned: DataFrame) -> DataFrame:
     """Counts, positions and sharing of the credentials of each document.
 

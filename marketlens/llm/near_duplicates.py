@@ -36,7 +36,7 @@ MANTISSA_BITS = 10
 #: (the published collision constant of the sketch for sets of equal size).
 CHANCE_MATCHES = 0.1699
 #: Pairs whose estimate lies this many standard deviations below the threshold are dropped.
-ESTIMATE_DEVIATIONS = 5.0
+ESTIMATE_DEVIATIONS = 4.0
 #: Classes of a band bucket that are compared pair by pair.
 SMALL_BUCKET = 32
 
@@ -105,9 +105,8 @@ def _sets_by_row(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _may_reach(threshold_percent: int) -> Column:
-    """Whether the sketches and sizes of a pair leave the threshold within reach."""
+    """Whether the sketches of a pair leave the threshold within reach."""
     threshold = threshold_percent / 100
-    sizes = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     matches = F.aggregate(
         F.sequence(F.lit(0), F.lit(REGISTERS - 1)), F.lit(0),
         lambda n, i: n + F.when(F.substring("registers_a", 2 * i + 1, F.lit(2))
@@ -115,9 +114,8 @@ def _may_reach(threshold_percent: int) -> Column:
     chance = (F.lit(CHANCE_MATCHES * 2.0 ** -MANTISSA_BITS) * 4 * F.col("n_a") * F.col("n_b")
               / F.pow(F.col("n_a") + F.col("n_b"), F.lit(2)))
     estimate = (matches / F.lit(REGISTERS) - chance) / (1 - chance)
-    deviation = F.lit(math.sqrt(threshold * (1 - threshold))) / F.sqrt(F.least(F.lit(REGISTERS), sizes[0]))
-    return ((sizes[0] * 100 >= sizes[1] * threshold_percent)
-            & (estimate >= threshold - ESTIMATE_DEVIATIONS * deviation))
+    deviation = F.lit(math.sqrt(threshold * (1 - threshold))) / F.sqrt(F.least(F.lit(REGISTERS), "n_a", "n_b"))
+    return estimate >= threshold - ESTIMATE_DEVIATIONS * deviation
 
 
 def _band_key(band: Column, depth: int) -> Column:
@@ -127,63 +125,94 @@ def _band_key(band: Column, depth: int) -> Column:
     return F.xxhash64(band, F.substring(around, band * width + 1, F.lit(depth * width)))
 
 
-def _candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes that share a bucket of some band, a < b.
+def _alike_in_size(n_a: Column, n_b: Column, threshold_percent: int) -> Column:
+    return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * threshold_percent
 
-    In a bucket of up to ``SMALL_BUCKET`` classes all pairs count.  In a larger one every
-    class is paired with the most central one, and the bucket is split by the registers
-    that follow, twice as many each time, until its parts are small or all registers count.
+
+def _pairs_within(bucket: DataFrame, threshold_percent: int) -> DataFrame:
+    """All pairs of similar size within each bucket; buckets must be small."""
+    ids = F.col("members")
+    pairs = F.flatten(F.transform(ids, lambda a: F.transform(
+        F.filter(ids, lambda b: (b["class_id"] > a["class_id"])
+                 & _alike_in_size(a["n_shingles"], b["n_shingles"], threshold_percent)),
+        lambda b: F.struct(a["class_id"].alias("a"), b["class_id"].alias("b")))))
+    return (bucket.groupBy("band_key").agg(F.collect_list(F.struct("class_id", "n_shingles")).alias("members"))
+            .select(F.explode(pairs).alias("pair")).select("pair.*"))
+
+
+def _pairs_with_centre(buckets: DataFrame, weights: DataFrame, threshold_percent: int) -> DataFrame:
+    """Each bucket's classes paired with its most central one."""
+    centre = F.max(F.struct("weight", (-F.col("class_id")).alias("order"), "n_shingles")).alias("centre")
+    centres = buckets.join(weights, "class_id").groupBy("band_key").agg(centre).select(
+        "band_key", (-F.col("centre.order")).alias("centre_id"), F.col("centre.n_shingles").alias("n_centre"))
+    return (buckets.join(centres, "band_key")
+            .filter((F.col("class_id") != F.col("centre_id"))
+                    & _alike_in_size(F.col("n_shingles"), F.col("n_centre"), threshold_percent))
+            .select(F.least("class_id", "centre_id").alias("a"), F.greatest("class_id", "centre_id").alias("b")))
+
+
+def _candidate_pairs(classes: DataFrame, threshold_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of classes that share a bucket of some band, a < b: those with a centre, and the rest.
+
+    Every bucket pairs its classes with the most central one.  Up to ``SMALL_BUCKET`` classes are also
+    paired with one another.  A larger bucket is split by the registers that follow, twice as many each
+    time, and its parts are treated alike, until they are small or all registers count.
     """
-    members = classes.select("class_id", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-                             .alias("band"))
-    pairs, weights, depth = [], None, 1
+    members = classes.select("class_id", "n_shingles", "registers",
+                             F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    central, within, weights, depth = [], [], None, 1
     while True:
-        members = members.select("class_id", "band", _band_key(F.col("band"), depth).alias("band_key"))
+        members = members.select("class_id", "n_shingles", "band", _band_key(F.col("band"), depth).alias("band_key"))
         sizes = members.groupBy("band_key").agg(F.count("*").alias("size")).filter("size > 1")
         members = write_scratch(members.join(sizes, "band_key"), "band-members")
-        if weights is None:
-            weights = members.groupBy("class_id").agg(F.sum("size").alias("weight"))
-        ids = F.col("ids")
-        pairs.append(
-            members.filter(F.col("size") <= SMALL_BUCKET)
-            .groupBy("band_key").agg(F.sort_array(F.collect_list("class_id")).alias("ids"))
-            .select(F.explode(F.flatten(F.transform(ids, lambda a: F.transform(
-                F.filter(ids, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b"))))))
-                .alias("pair")).select("pair.*"))
-        large = members.filter(F.col("size") > SMALL_BUCKET)
-        if large.isEmpty():
-            break
-        leaders = large.join(weights, "class_id").groupBy("band_key").agg(
-            F.max(F.struct("weight", (-F.col("class_id")).alias("order"))).alias("first"))
-        led = large.join(leaders.select("band_key", (-F.col("first.order")).alias("leader")), "band_key")
-        pairs.append(led.filter("class_id != leader").select(
-            F.least("class_id", "leader").alias("a"), F.greatest("class_id", "leader").alias("b")))
-        if depth >= BANDS:
+        if depth == 1:
+            weights = write_scratch(members.groupBy("class_id").agg(F.sum("size").alias("weight")), "band-weights")
+        within.append(_pairs_within(members.filter(F.col("size") <= SMALL_BUCKET), threshold_percent))
+        central.append(_pairs_with_centre(members, weights, threshold_percent))
+        members = members.filter(F.col("size") > SMALL_BUCKET)
+        if depth >= BANDS or members.isEmpty():
             break
         depth *= 2
-        members = large.join(classes.select("class_id", "registers"), "class_id")
-    return reduce(DataFrame.union, pairs).distinct()
+        members = members.join(classes.select("class_id", "registers"), "class_id")
+    return reduce(DataFrame.union, central).distinct(), reduce(DataFrame.union, within).distinct()
 
 
-def near_duplicate_links(classes: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
-    """Links ``(a, b, n_common, n_union)`` between classes, confirmed on their full shingle sets.
-
-    ``classes`` has class_id, n_shingles and registers; ``texts`` has class_id and text.
-    """
+def _within_reach(pairs: DataFrame, classes: DataFrame, threshold_percent: int) -> DataFrame:
+    """Pairs whose sketches leave the threshold within reach."""
     def side(name: str) -> DataFrame:
         return classes.select(F.col("class_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                               F.col("registers").alias(f"registers_{name}"))
 
-    pairs = write_scratch(
-        _candidate_pairs(classes).join(side("a"), "a").join(side("b"), "b")
-        .filter(_may_reach(threshold_percent)).select("a", "b"), "near-duplicate-pairs")
+    return write_scratch(pairs.join(side("a"), "a").join(side("b"), "b").filter(_may_reach(threshold_percent))
+                         .select("a", "b"), "near-duplicate-pairs")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
+    """Pairs whose full shingle sets overlap by the threshold or more."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    texts = write_scratch(texts.join(wanted, "class_id", "left_semi"), "near-duplicate-texts")
+    texts = texts.join(wanted, "class_id", "left_semi")
     compared = (pairs.join(texts.select(F.col("class_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .join(texts.select(F.col("class_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .select("a", "b", "text_a", "text_b")
                 .mapInArrow(_intersection_batches, "a long, b long, n_common long, n_union long"))
-    return compared.filter(F.col("n_common") * 100 >= F.col("n_union") * threshold_percent)
+    return write_scratch(compared.filter(F.col("n_common") * 100 >= F.col("n_union") * threshold_percent)
+                         .select("a", "b"), "near-duplicate-links")
+
+
+def near_duplicate_links(classes: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (a, b) that join every group of near-duplicate classes, confirmed on full shingle sets.
+
+    ``classes`` has class_id, n_shingles and registers; ``texts`` has class_id and text.  Pairs with
+    centres come first; the others are compared only where those links leave them apart.
+    """
+    central, within = _candidate_pairs(classes, threshold_percent)
+    links = _confirmed(_within_reach(central, classes, threshold_percent), texts, threshold_percent)
+    groups = smallest_reachable(links)
+    apart = within
+    for name in ("a", "b"):
+        apart = apart.join(groups.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left")
+    apart = apart.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    return links.union(_confirmed(_within_reach(apart, classes, threshold_percent), texts, threshold_percent))
 
 
 def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 80) -> DataFrame:
@@ -206,7 +235,7 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 80) ->
                                        F.first("registers").alias("registers")), "classes")
     texts = (rows.filter("doc_id is not null").select(F.col("doc_id").alias("class_id"), "text"))
     links = near_duplicate_links(classes, texts, threshold_percent)
-    joined = smallest_reachable(links.select("a", "b"))
+    joined = smallest_reachable(links)
     component = (classes.join(joined, classes["class_id"] == joined["node"], "left")
                  .select(*same_set, F.coalesce("root", "class_id").alias("component_id")))
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))

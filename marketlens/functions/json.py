@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column | str) -> Column:
+    """The whole text as one JSON value; null when anything follows the value."""
     col = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(col)
+    # The parser stops after a first complete value, so the text is read as a member instead.
+    return member(F.try_parse_json(F.concat(F.lit('[{"b":'), col, F.lit("}]"))), "$[0].b")
 
 
 def unreadable(body: Column | str) -> Column:
@@ -45,8 +47,3 @@ def value_absent_as(v: Column, path: str, data_type: str, default) -> Column:
     """Typed value where an absent key means ``default`` and a JSON null stays null."""
     return F.when(member(v, path).isNull(), F.lit(default).cast(data_type)) \
         .otherwise(value(v, path, data_type))
-
-
-def present_but_null(v: Column, path: str) -> Column:
-    """Key present whose value is unusable: JSON null or not of a numeric kind."""
-    return is_json_null(v, path)

@@ -49,6 +49,13 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(r, null_safe_match(left, r, keys), "left_anti")
 
 
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where null matches null; the keys appear once."""
+    r = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    match = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_right_{k}"]) for k in keys])
+    return left.join(r, match, "left").drop(*[f"_right_{k}" for k in keys])
+
+
 def upsert_last_wins(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                      order_cols: Sequence[str]) -> DataFrame:
     """New keys are inserted and existing keys fully replaced, nulls included.

@@ -13,15 +13,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.operators.merge import anti_join, first_per_key, last_per_key, upsert_last_wins
 from marketlens.session import path_exists
 
 
-def read_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored table with its declared columns; None before the first load.
+
+    A folder that a stopped first load left empty reads as an empty table.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _touched_days(batch: DataFrame, partition_col: str) -> list:
@@ -40,7 +45,7 @@ def merge_last_wins_into(spark: SparkSession, path: str, batch: DataFrame, keys:
     days = _touched_days(winners, partition_col)
     if not days:
         return 0
-    stored = read_stored(spark, path, columns)
+    stored = read_stored(spark, path, winners.schema)
     if stored is None:
         merged = winners
     else:
@@ -66,7 +71,7 @@ def append_first_wins_into(spark: SparkSession, path: str, batch: DataFrame, key
     days = _touched_days(winners, partition_col)
     if not days:
         return 0
-    stored = read_stored(spark, path, keys)
+    stored = read_stored(spark, path, winners.select(*keys).schema)
     if stored is not None:
         winners = anti_join(winners, stored.filter(F.col(partition_col).isin(days)), keys)
     return append_rows(winners, path, partition_col)
@@ -88,6 +93,11 @@ def _spread(df: DataFrame, partition_col: str, keys: Sequence[str]) -> DataFrame
     return df.repartitionByRange(*[F.col(c) for c in order])
 
 
+#: Options that carry texts through CSV unchanged: spaces, quotes and line breaks included.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+             "lineSep": "\n"}
+
+
 def write_csv_per_group(df: DataFrame, path: str, group_col: str, folder_col: str = "report") -> None:
     """One CSV file with a header row per value of ``group_col``, the column kept in the file.
 
@@ -95,7 +105,7 @@ def write_csv_per_group(df: DataFrame, path: str, group_col: str, folder_col: st
     size (such as one price-check run's comparison), not whole tables.
     """
     (df.withColumn(folder_col, F.col(group_col)).repartition(folder_col)
-     .write.mode("overwrite").option("header", True).partitionBy(folder_col).csv(path))
+     .write.mode("overwrite").options(header=True, **EXACT_CSV).partitionBy(folder_col).csv(path))
 
 
 def write_text_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
 from marketlens.functions.time import day_label, iso_day, moscow_day, moscow_wall_time, strict_iso_date
-from marketlens.operators.merge import anti_join, first_per_key, last_per_key
+from marketlens.operators.merge import anti_join, first_per_key, last_per_key, left_join
 from marketlens.operators.sequence import difference_in_order
 from marketlens.sources.landed import read_table
 
@@ -96,17 +96,19 @@ def ad_poll_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poll_rejects(read_table(spark, tables_dir, "ad_stat_polls"))
 
 
-def accepted_poll_rows(polls: DataFrame, day: str | None = None) -> DataFrame:
-    """Readable poll rows, optionally of one day, before any key check."""
+def accepted_poll_rows(polls: DataFrame) -> DataFrame:
+    """Readable poll rows before any key check."""
     rows = poll_elements(polls).filter(F.col("reason").isNull())
-    if day is not None:
-        rows = rows.filter(F.col("day") == F.lit(day).cast("date"))
     return rows.select(*LEDGER_COLUMNS, "seq", "element_no")
 
 
 def kept_poll_rows(polls: DataFrame, day: str | None = None) -> DataFrame:
-    """The first row by ``(seq, element_no)`` of every ledger key."""
-    return first_per_key(accepted_poll_rows(polls, day), LEDGER_KEY, ["seq", "element_no"])
+    """The first row by ``(seq, element_no)`` of every ledger key, optionally those of one day.
+
+    The day is chosen after the winner: a key that landed under two days belongs to the first.
+    """
+    kept = first_per_key(accepted_poll_rows(polls), LEDGER_KEY, ["seq", "element_no"])
+    return kept if day is None else kept.filter(F.col("day") == F.lit(day).cast("date"))
 
 
 def increments(kept: DataFrame, stored_keys: DataFrame | None = None,
@@ -124,7 +126,7 @@ def increments(kept: DataFrame, stored_keys: DataFrame | None = None,
     if stored_days is not None:
         totals = daily_totals(stored_days).select(
             *DAY_GROUP, *[F.col(m).alias(f"_stored_{m}") for m in COUNTERS])
-        rows = rows.join(totals, DAY_GROUP, "left")
+        rows = left_join(rows, totals, DAY_GROUP)
         base = {m: f"_stored_{m}" for m in COUNTERS}
     diffed = difference_in_order(rows, DAY_GROUP, ["seq", "element_no"], METRIC_TYPES, base)
     return diffed.select(*LEDGER_COLUMNS)
@@ -214,7 +216,7 @@ def poll_minus_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = first_per_key(history.select(*LEDGER_COLUMNS, "seq", "element_no"),
                          LEDGER_KEY, ["seq", "element_no"])
     stored = last_counters(kept).select(*DAY_GROUP, *[F.col(m).alias(f"_t_{m}") for m in COUNTERS])
-    joined = latest.join(stored, DAY_GROUP, "left")
+    joined = left_join(latest, stored, DAY_GROUP)
     return joined.select(
         "account_id", "campaign_id", "day", "api_received_at",
         *[(F.col(m) - F.coalesce(F.col(f"_t_{m}"), F.lit(0))).cast(METRIC_TYPES[m]).alias(m)
@@ -330,7 +332,7 @@ def extend_ledger(spark: SparkSession, polls: DataFrame, ledger_path: str,
     """
     from marketlens.operators.sinks import append_rows, read_stored
     kept = kept_poll_rows(polls, day).checkpoint(eager=True)
-    stored = read_stored(spark, ledger_path, LEDGER_COLUMNS)
+    stored = read_stored(spark, ledger_path, kept.select(*LEDGER_COLUMNS).schema)
     if stored is None:
         return append_rows(increments(kept), ledger_path)
     bounds = kept.agg(F.min("api_received_at").alias("lo"), F.max("api_received_at").alias("hi"),

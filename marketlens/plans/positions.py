@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import text as tx
 from marketlens.functions.time import moscow_day
-from marketlens.operators.dimensions import small_side
 from marketlens.operators.merge import first_per_key
 from marketlens.operators.sequence import has_bad, prefix_before_first
 from marketlens.sources.html_pages import decode_leaderboards
@@ -99,7 +98,7 @@ def prefix_rows(pages: DataFrame) -> DataFrame:
 
 def canonical_seller(rows: DataFrame, aliases: DataFrame, text_col: str = "seller_text") -> DataFrame:
     """``seller`` = upper case of the alias whose raw name equals the text exactly, else of the text."""
-    a = small_side(aliases.select(F.col("raw").alias("_raw"), F.col("alias").alias("_alias")))
+    a = aliases.select(F.col("raw").alias("_raw"), F.col("alias").alias("_alias"))
     return (rows.join(a, rows[text_col] == a["_raw"], "left")
             .withColumn("seller", F.upper(F.coalesce(F.col("_alias"), F.col(text_col))))
             .drop("_raw", "_alias"))
@@ -107,7 +106,7 @@ def canonical_seller(rows: DataFrame, aliases: DataFrame, text_col: str = "selle
 
 def with_category(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach the label of each row's leaf; null when the leaf has no label."""
-    lab = small_side(labels.select(F.col("leaf_id").alias("_leaf"), F.col("label").alias("category")))
+    lab = labels.select(F.col("leaf_id").alias("_leaf"), F.col("label").alias("category"))
     return rows.join(lab, rows["leaf_id"] == lab["_leaf"], "left").drop("_leaf")
 
 
@@ -188,8 +187,8 @@ def leaf_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = (read_table(spark, tables_dir, "leaderboard_pages")
              .select("account_id", "seq", "parent_id", "leaf_id").dropDuplicates(["seq"]))
     labelled = with_category(pages, read_table(spark, tables_dir, "category_labels"))
-    tree = small_side(read_table(spark, tables_dir, "category_tree")
-                      .select(F.col("parent_id").alias("_parent"), "leaves"))
+    tree = (read_table(spark, tables_dir, "category_tree")
+            .select(F.col("parent_id").alias("_parent"), "leaves"))
     joined = labelled.join(tree, labelled["parent_id"] == tree["_parent"], "left")
     return joined.select("account_id", "seq", "parent_id", "leaf_id", "category",
                          F.coalesce(F.array_contains("leaves", F.col("leaf_id")),
@@ -240,7 +239,7 @@ def share_concentration(stored: DataFrame, top: int = TOP_SELLERS) -> DataFrame:
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = stored.select(*group, "seller", "share",
                            F.row_number().over(w).alias("_rank"),
-                           F.sum("share").over(running).alias("_cumulative"))
+                           F.sum(F.col("share").cast("decimal(18,6)")).over(running).alias("_cumulative"))
     return ranked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("sellers"),
         F.sum("share").alias("total_share"),

@@ -186,8 +186,9 @@ def write_csv_reports(comparison: DataFrame, path: str) -> None:
 
 
 def read_csv_reports(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.operators.sinks import EXACT_CSV
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
-    return spark.read.option("header", True).schema(schema).csv(path).select(*CSV_COLUMNS)
+    return spark.read.options(header=True, multiLine=True, **EXACT_CSV).schema(schema).csv(path).select(*CSV_COLUMNS)
 
 
 # --- registered queries -------------------------------------------------------------------

@@ -38,6 +38,8 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
                .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
                .config("spark.sql.files.openCostInBytes", str(512 * 1024))
                .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -67,6 +67,13 @@ class _TableRows(_FastParser):
         self.cell: list[str] | None = None
         self.cells: list[str] = []
         self.skip = 0
+        self.line_open = False
+
+    def _break_line(self, always: bool = False):
+        """End the line; the edges of adjacent blocks end it once."""
+        if always or self.line_open:
+            self.cell.append("\n")
+            self.line_open = False
 
     def _close_cell(self):
         if self.cell is not None:
@@ -94,9 +101,9 @@ class _TableRows(_FastParser):
         if tag in ("td", "th"):
             self._close_cell()
             if tag == "td":
-                self.cell = []
+                self.cell, self.line_open = [], False
         elif self.cell is not None and (tag == "br" or tag in BLOCK_ELEMENTS):
-            self.cell.append("\n")
+            self._break_line(always=tag == "br")
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -114,11 +121,12 @@ class _TableRows(_FastParser):
         elif tag in ("td", "th"):
             self._close_cell()
         elif self.cell is not None and tag in BLOCK_ELEMENTS:
-            self.cell.append("\n")
+            self._break_line()
 
     def handle_data(self, data):
         if self.cell is not None and not self.skip:
             self.cell.append(data)
+            self.line_open = self.line_open or not data.isspace()
 
     def finish(self) -> list[list[str]]:
         self.close()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import ads, positions, search, shelf_prices
 from marketlens.operators.sinks import append_first_wins_into, merge_last_wins_into, read_stored
+from marketlens.functions.time import moscow_day
 from marketlens.session import scratch_path
 from marketlens.sources.html_pages import decode_leaderboards, decode_offer_pages
 from marketlens.sources.landed import read_stream, read_table, table_path
@@ -34,8 +35,9 @@ def run_stream(spark: SparkSession, source_path: str, table: str,
 
 
 def _stored_or_empty(spark: SparkSession, path: str, columns, schema_of: DataFrame) -> DataFrame:
-    stored = read_stored(spark, path, columns)
-    return stored if stored is not None else schema_of.limit(0).select(*columns)
+    schema = schema_of.select(*columns).schema
+    stored = read_stored(spark, path, schema)
+    return stored if stored is not None else spark.createDataFrame([], schema)
 
 
 # --- advertising ledger -------------------------------------------------------------------
@@ -63,8 +65,17 @@ def ads_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- search funnel ------------------------------------------------------------------------
 
-def search_batch_handler(table: str) -> Callable[[DataFrame, int], None]:
+REJECT_COLUMNS = ["seq", "item_no", "account_id", "reason"]
+
+
+def search_batch_handler(table: str, rejects: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Merge accepted items into ``table`` and add refused responses and items to ``rejects``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if rejects:
+            days = batch.select("seq", moscow_day("captured_at").alias("day")).distinct()
+            refused = search.item_rejects(batch).join(days, "seq")
+            append_first_wins_into(batch.sparkSession, rejects, refused, ["day", "seq", "item_no"], ["reason"],
+                                   [*REJECT_COLUMNS, "day"])
         rows = search.accepted_items(batch).select(*search.COLUMNS, "seq", "item_no")
         merge_last_wins_into(batch.sparkSession, table, rows, search.KEY, ["seq", "item_no"],
                              search.COLUMNS)
@@ -72,11 +83,22 @@ def search_batch_handler(table: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_search_funnel_stream(spark: SparkSession, source_path: str, table: str,
-                             checkpoint_path: str, max_files_per_trigger: int | None = None):
-    return run_stream(spark, source_path, "search_responses", search_batch_handler(table),
+                             checkpoint_path: str, max_files_per_trigger: int | None = None,
+                             rejects: str | None = None):
+    """Keep search_queries at ``table`` current, and with ``rejects`` a quarantine table, by landing day."""
+    return run_stream(spark, source_path, "search_responses", search_batch_handler(table, rejects),
                       checkpoint_path, max_files_per_trigger)
 
 
+def search_rejects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of refused search responses and items, as kept by the search stream."""
+    rejects = scratch_path(spark, "search-rejects")
+    run_search_funnel_stream(spark, table_path(tables_dir, "search_responses"),
+                             scratch_path(spark, "search-queries"), scratch_path(spark, "search-checkpoint"),
+                             rejects=rejects)
+    return _stored_or_empty(spark, rejects, REJECT_COLUMNS, search.search_item_rejects(spark, tables_dir))
+
+
 def search_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """search_queries as kept by the stream over every landed response, read back."""
     table = scratch_path(spark, "search-queries")

@@ -61,10 +61,10 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     paths = leaves.join(rooted, ["tree_id", "message_id"], "left_semi").select(
         "tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("above_leaf"))
     for k, jump in reversed(list(enumerate(hops))):
-        higher = paths.join(jump.filter("ancestor_id is not null"), ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", F.col("ancestor_id").alias("message_id"),
-            (F.col("above_leaf") + 2 ** k).alias("above_leaf"))
-        paths = paths.union(higher)
+        higher = F.struct(F.col("ancestor_id").alias("message_id"), (F.col("above_leaf") + 2 ** k).alias("above_leaf"))
+        paths = (paths.join(jump.filter("ancestor_id is not null"), ["tree_id", "message_id"], "left")
+                 .select("tree_id", "leaf_id", F.explode(F.array(F.struct("message_id", "above_leaf"), higher)).alias("at"))
+                 .filter("at.message_id is not null").select("tree_id", "leaf_id", "at.*"))
     return paths
 
 

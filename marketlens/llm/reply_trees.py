@@ -49,20 +49,21 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     answered = hop.select("tree_id", F.col("ancestor_id").alias("message_id")).distinct()
     leaves = hop.join(answered, ["tree_id", "message_id"], "left_anti").select("tree_id", "message_id")
     largest = hop.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    hops, reach = [hop], 1
-    while reach < largest and not hops[-1].filter("ancestor_id is not null").isEmpty():
+    hops, reach = [hop.filter("ancestor_id is not null")], 1
+    while reach < largest and not hops[-1].isEmpty():
         further = hops[-1].select("tree_id", F.col("message_id").alias("ancestor_id"),
                                   F.col("ancestor_id").alias("next_id"))
         hops.append(write_scratch(
-            hops[-1].join(further, ["tree_id", "ancestor_id"], "left")
+            hops[-1].join(further, ["tree_id", "ancestor_id"])
             .select("tree_id", "message_id", F.col("next_id").alias("ancestor_id")), "reply-hops"))
         reach *= 2
-    rooted = hops[-1].filter("ancestor_id is null").select("tree_id", "message_id")
-    paths = leaves.join(rooted, ["tree_id", "message_id"], "left_semi").select(
+    # An ancestor further away than the largest tree has messages can only lie on a circle.
+    circular = hops[-1].filter(F.lit(reach >= largest)).select("tree_id", "message_id")
+    paths = leaves.join(circular, ["tree_id", "message_id"], "left_anti").select(
         "tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("above_leaf"))
     for k, jump in reversed(list(enumerate(hops))):
         higher = F.struct(F.col("ancestor_id").alias("message_id"), (F.col("above_leaf") + 2 ** k).alias("above_leaf"))
-        paths = (paths.join(jump.filter("ancestor_id is not null"), ["tree_id", "message_id"], "left")
+        paths = (paths.join(jump, ["tree_id", "message_id"], "left")
                  .select("tree_id", "leaf_id", F.explode(F.array(F.struct("message_id", "above_leaf"), higher)).alias("at"))
                  .filter("at.message_id is not null").select("tree_id", "leaf_id", "at.*"))
     return paths

@@ -10,7 +10,7 @@ safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
@@ -248,6 +248,36 @@ def ad_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poll_gaps(read_table(spark, tables_dir, "ad_stat_polls"))
 
 
+def intraday_pace(ledger: DataFrame) -> DataFrame:
+    """Hourly ledger sums per account and day, with the day's spend so far and the day before's by that hour.
+
+    A day holds at most 24 hours, so a day's hours travel as one array, and the window
+    over an account holds one row for each of its days.
+    """
+    measures = [m for m in COUNTERS if m != "baskets"]
+    hours = ledger.groupBy("account_id", "day", F.hour("api_received_at").alias("hour")).agg(
+        *[F.sum(m).cast(METRIC_TYPES[m]).alias(m) for m in measures])
+    days = hours.groupBy("account_id", "day").agg(F.collect_list(F.struct("hour", *measures)).alias("_hours"))
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    day_before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("_hours").over(by_day))
+    money = METRIC_TYPES["spent"]
+
+    def spent_to(hours_of_day: str) -> Column:
+        so_far = F.filter(hours_of_day, lambda h: h["hour"] <= F.col("_h.hour"))
+        return F.when(F.size(so_far) > 0, F.aggregate(
+            so_far, F.lit(0).cast(money), lambda total, h: (total + h["spent"]).cast(money)))
+
+    return (days.select("account_id", "day", "_hours", day_before.alias("_before"))
+            .select("*", F.explode("_hours").alias("_h"))
+            .select("account_id", "day", "_h.*", spent_to("_hours").alias("spent_to_hour"),
+                    spent_to("_before").alias("prev_spent_to_hour")))
+
+
+def ads_intraday_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertising hour by hour, with the spend so far against the day before at the same hour."""
+    return intraday_pace(ad_increments(spark, tables_dir))
+
+
 def report_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moscow poll time, today and yesterday with their ``dd.MM.yyyy`` labels, per landing."""
     polls = read_table(spark, tables_dir, "ad_stat_polls").select("seq", "captured_at") \

@@ -2,7 +2,8 @@
 
 Leaderboard pages are decoded into cell arrays, one page per row.  Each data
 row is parsed with Column expressions inside the page's array; the first row
-that cannot be parsed ends its page, as the collector stopped at it.  Sellers
+that cannot be parsed ends its page, as the collector stopped at it, unless the
+load is told to drop only that row.  Sellers
 get their canonical upper-case name through the alias table, pages their
 category label, and the first landing of each seller, category and day wins.
 """
@@ -22,6 +23,8 @@ from marketlens.sources.landed import read_table
 KEY = ["account_id", "seller", "day", "category"]
 COLUMNS = ["account_id", "seller", "day", "category", "position", "share", "revenue", "speed"]
 PARSED_FIELDS = ["position", "seller_text", "share", "revenue", "speed"]
+#: What a bad row costs: itself and the rest of its page, or itself alone.
+DROP_REST_OF_PAGE, DROP_ROW = "page", "row"
 
 
 def decoded_pages(pages: DataFrame) -> DataFrame:
@@ -67,29 +70,46 @@ def parse_row(r: Column) -> Column:
                     bad.alias("bad"))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """Per page: the parsed rows before the first bad row, and whether the page failed.
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Per page: all its data rows with their parsed fields.
 
-    Rows are parsed in a projection of their own, so the prefix rule, which
-    reads the parsed array several times, does not parse every row again.
+    Rows are parsed in a projection of their own, so later rules, which read
+    the parsed array several times, do not parse every row again.
     """
-    page_cols = ["account_id", "seq", "captured_at", "parent_id", "leaf_id"]
-    parsed = pages.select(*page_cols, F.transform(
+    return pages.select("account_id", "seq", "captured_at", "parent_id", "leaf_id", F.transform(
         F.filter(F.col("rows"), lambda r: is_data_row(r["cells"])), parse_row).alias("_parsed"))
-    return parsed.select(
-        *page_cols,
-        prefix_before_first(F.col("_parsed"), lambda x: x["bad"]).alias("kept"),
-        has_bad(F.col("_parsed"), lambda x: x["bad"]).alias("failed"))
 
 
-def prefix_rows(pages: DataFrame) -> DataFrame:
+def page_rows(pages: DataFrame, on_error: str = DROP_REST_OF_PAGE) -> DataFrame:
+    """Per page: the parsed rows that are kept, and whether the page has a bad row."""
+    if on_error not in (DROP_REST_OF_PAGE, DROP_ROW):
+        raise ValueError(f"on_error must be {DROP_REST_OF_PAGE!r} or {DROP_ROW!r}, not {on_error!r}")
+    parsed = F.col("_parsed")
+    kept = (F.filter(parsed, lambda x: ~x["bad"]) if on_error == DROP_ROW
+            else prefix_before_first(parsed, lambda x: x["bad"]))
+    return parsed_pages(pages).select(
+        "account_id", "seq", "captured_at", "parent_id", "leaf_id",
+        kept.alias("kept"), has_bad(parsed, lambda x: x["bad"]).alias("failed"))
+
+
+def bad_rows(pages: DataFrame) -> DataFrame:
+    """Every row that cannot be parsed, with its page, row number and the first field it lacks."""
+    row = F.col("_r")
+    reason = F.coalesce(*[F.when(row[f].isNull(), F.lit(f"missing_{f}")) for f in PARSED_FIELDS])
+    return (parsed_pages(pages).select("account_id", "seq", "leaf_id", F.explode("_parsed").alias("_r"))
+            .filter(row["bad"])
+            .select("account_id", "seq", "leaf_id", row["row_no"].alias("row_no"), reason.alias("reason"))
+            .dropDuplicates(["seq", "row_no"]))
+
+
+def prefix_rows(pages: DataFrame, on_error: str = DROP_REST_OF_PAGE) -> DataFrame:
     """Kept rows of every page, one per row, with the page's failure flag.
 
     Copies of a landing are not collapsed: they share ``seq`` and row order,
     so they cannot change a first-wins result, and collapsing them would cost
     a shuffle.
     """
-    return (page_rows(pages)
+    return (page_rows(pages, on_error)
             .select("account_id", "seq", "captured_at", "leaf_id", "failed",
                     F.explode("kept").alias("_k"))
             .select("account_id", "seq", "captured_at", "leaf_id", "failed",
@@ -110,9 +130,10 @@ def with_category(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(lab, rows["leaf_id"] == lab["_leaf"], "left").drop("_leaf")
 
 
-def position_rows(pages: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
+def position_rows(pages: DataFrame, aliases: DataFrame, labels: DataFrame,
+                  on_error: str = DROP_REST_OF_PAGE) -> DataFrame:
     """Parsed, named and labelled rows of decoded pages, before the first-wins rule."""
-    rows = canonical_seller(prefix_rows(pages), aliases)
+    rows = canonical_seller(prefix_rows(pages, on_error), aliases)
     rows = with_category(rows, labels)
     return rows.withColumn("day", moscow_day("captured_at", days_back=1))
 
@@ -254,18 +275,42 @@ def category_share_concentration(spark: SparkSession, tables_dir: str) -> DataFr
     return share_concentration(positions_load(spark, tables_dir))
 
 
+def revenue_ranking(stored: DataFrame) -> DataFrame:
+    """Sellers of each account and day by their revenue over all categories, with their share of the total.
+
+    Sellers with equal revenue share a rank.  The windows hold one row for each seller of an account's day.
+    """
+    sellers = stored.groupBy("account_id", "day", "seller").agg(
+        F.count(F.lit(1)).alias("categories"), F.sum("revenue").alias("revenue"))
+    day = Window.partitionBy("account_id", "day")
+    total = F.sum("revenue").over(day)
+    return sellers.select(
+        "account_id", "day", "seller", "categories", "revenue",
+        F.when(total != 0, F.col("revenue") / total).alias("revenue_share"),
+        F.rank().over(day.orderBy(F.col("revenue").desc())).alias("revenue_rank"))
+
+
+def seller_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Competing sellers ranked by their daily revenue over all leaderboard categories."""
+    return revenue_ranking(positions_load(spark, tables_dir))
+
+
 def run_positions_load(spark: SparkSession, tables_dir: str, table_path: str,
-                       rejects_path: str | None = None, failed_pages_path: str | None = None) -> int:
+                       rejects_path: str | None = None, failed_pages_path: str | None = None,
+                       bad_rows_path: str | None = None, on_error: str = DROP_REST_OF_PAGE) -> int:
     """Insert unseen keys of the landed leaderboards into positions at ``table_path``.
 
-    Rows of unlabelled categories go to ``rejects_path`` and the pages ended
-    by a bad row to ``failed_pages_path``.  Stored rows never change.
+    A bad row drops the rest of its page, or only itself if ``on_error`` is ``"row"``.
+    Rows of unlabelled categories go to ``rejects_path``, the pages with a bad row
+    to ``failed_pages_path`` and the bad rows to ``bad_rows_path``.  Stored rows never change.
     Returns the number of rows appended.
     """
     from marketlens.operators.sinks import append_first_wins_into
     pages = _pages(spark, tables_dir)
     rows = position_rows(pages, read_table(spark, tables_dir, "seller_aliases"),
-                         read_table(spark, tables_dir, "category_labels"))
+                         read_table(spark, tables_dir, "category_labels"), on_error)
+    if bad_rows_path:
+        bad_rows(pages).write.mode("overwrite").parquet(bad_rows_path)
     if rejects_path:
         unlabelled_rows(rows).write.mode("overwrite").parquet(rejects_path)
     if failed_pages_path:

@@ -1,8 +1,8 @@
 """Price check: snapshot the price list, re-post it unchanged, snapshot again and compare.
 
 A snapshot is the set of landed status-200 pages of one run and side
-(``before`` or ``after``); a page landed more than once counts once, by its
-first landing.  Bodies are parsed where they are read; only parsed items
+(``before`` or ``after``); in a check, a page landed more than once counts once, by
+its first landing.  Bodies are parsed where they are read; only parsed items
 and page keys are shuffled.  Page 1's ``total`` fixes how many pages of 1,000 offers the
 snapshot should have.  The comparison left-joins each before item to the
 after items with the same offer and product ids (null matching null); the
@@ -33,12 +33,15 @@ def _ok(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("http_status") == 200)
 
 
-def first_landing_seqs(pages: DataFrame) -> DataFrame:
-    """The lowest ``seq`` of each status-200 ``(run_id, snapshot, page_no)``.
+def first_landing_seqs(pages: DataFrame, readable: bool = False) -> DataFrame:
+    """The lowest ``seq`` of each status-200 ``(run_id, snapshot, page_no)``, or the lowest readable one.
 
     Only keys are aggregated, partially before the shuffle; bodies never move.
     """
-    return _ok(pages).groupBy(*PAGE_KEY).agg(F.min("seq").alias("seq"))
+    landings = _ok(pages)
+    if readable:
+        landings = landings.filter(J.json_array(J.parse_body("body"), "$.items").isNotNull())
+    return landings.groupBy(*PAGE_KEY).agg(F.min("seq").alias("seq"))
 
 
 def expected_pages(pages: DataFrame) -> DataFrame:
@@ -71,17 +74,21 @@ def landed_items(pages: DataFrame) -> DataFrame:
         J.value(i, "$.price.min_price", "decimal(18,2)").alias("min_price"))
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def _collapse_copies(items: DataFrame) -> DataFrame:
+    """One row for each item of a landing, however often the landing is repeated."""
+    return (items.groupBy("seq", "item_no")
+            .agg(F.first(F.struct("account_id", *PAGE_KEY, *ITEM_COLUMNS)).alias("_x"))
+            .select("_x.account_id", *[f"_x.{c}" for c in PAGE_KEY], "item_no", *[f"_x.{c}" for c in ITEM_COLUMNS]))
+
+
+def page_items(pages: DataFrame, readable: bool = False) -> DataFrame:
     """Items of the first landing of each page, with exact decimal prices.
 
-    Parsed items, not bodies, are joined to the first ``seq`` of their page;
-    an unreadable first landing leaves its page without items.  Copies of
-    the first landing are collapsed by ``(page, item_no)``.
+    Parsed items, not bodies, are joined to the first ``seq`` of their page.
+    An unreadable first landing leaves its page without items, unless
+    ``readable`` asks for the first landing that can be read.
     """
-    items = landed_items(pages).join(first_landing_seqs(pages), [*PAGE_KEY, "seq"])
-    return (items.groupBy(*PAGE_KEY, "item_no")
-            .agg(F.first(F.struct("account_id", *ITEM_COLUMNS)).alias("_x"))
-            .select("_x.account_id", *PAGE_KEY, "item_no", *[f"_x.{c}" for c in ITEM_COLUMNS]))
+    return _collapse_copies(landed_items(pages).join(first_landing_seqs(pages, readable), [*PAGE_KEY, "seq"]))
 
 
 def unparsable_pages(pages: DataFrame) -> DataFrame:
@@ -92,13 +99,10 @@ def unparsable_pages(pages: DataFrame) -> DataFrame:
             .select("account_id", *PAGE_KEY, "seq", F.lit("unparsable_body").alias("reason")))
 
 
-def snapshot_items(pages: DataFrame, within_coverage: bool = True) -> DataFrame:
-    """Items of each snapshot; with ``within_coverage`` only pages 1..expected count."""
-    items = page_items(pages)
-    if within_coverage:
-        items = (items.join(expected_pages(pages), ["run_id", "snapshot"])
-                 .filter(F.col("page_no").between(F.lit(1), F.col("expected"))).drop("expected"))
-    return items
+def snapshot_items(pages: DataFrame) -> DataFrame:
+    """Items of each snapshot's pages 1 to the number that its total calls for."""
+    return (page_items(pages).join(expected_pages(pages), ["run_id", "snapshot"])
+            .filter(F.col("page_no").between(F.lit(1), F.col("expected"))).drop("expected"))
 
 
 def reconcile(items: DataFrame) -> DataFrame:
@@ -199,7 +203,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_page_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item of every landed page with its decimal prices, whatever ``total`` says."""
-    return page_items(_pages(spark, tables_dir)).select(
+    return page_items(_pages(spark, tables_dir), readable=True).select(
         "account_id", "run_id", "snapshot", "page_no", "item_no", *ITEM_COLUMNS[:2], "price",
         "min_price")
 
@@ -210,8 +214,9 @@ def price_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Before items of each run left-joined to its after items over every landed page."""
-    return reconcile(snapshot_items(_pages(spark, tables_dir), within_coverage=False))
+    """Before items of each run left-joined to its after items over every landed page,
+    pages that landed again included."""
+    return reconcile(_collapse_copies(landed_items(_pages(spark, tables_dir))))
 
 
 def price_check_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,8 +276,8 @@ def price_check_csv(spark: SparkSession, tables_dir: str, report_path: str | Non
 def run_price_check(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the whole check: coverage, outbox, rejects, comparison CSVs; returns the verdicts.
 
-    Writes ``coverage``, ``outbox`` (JSON lines), ``outbox_rejects``,
-    ``unparsable_pages`` and ``reports`` (CSV per run) under ``out_dir``.
+    Writes ``coverage``, ``outbox`` (JSON lines), ``outbox_rejects``, ``unparsable_pages``,
+    ``comparison`` and ``reports`` (the comparison as CSV per run) under ``out_dir``.
     """
     from marketlens.operators.sinks import write_text_table
     pages = _pages(spark, tables_dir)
@@ -281,6 +286,8 @@ def run_price_check(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     write_text_table(outbox(items), f"{out_dir}/outbox")
     outbox_rejects(items).write.mode("overwrite").parquet(f"{out_dir}/outbox_rejects")
     unparsable_pages(pages).write.mode("overwrite").parquet(f"{out_dir}/unparsable_pages")
-    comparison = reconcile(items).checkpoint(eager=True)
+    comparison = reconcile(items)
+    comparison.write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    comparison = spark.read.schema(comparison.schema).parquet(f"{out_dir}/comparison")
     write_csv_reports(comparison, f"{out_dir}/reports")
     return verdicts(pages, comparison)

@@ -45,6 +45,7 @@ QUERY_SQL = {
     "ad_poll_rejects": "ad_poll_rejects",
     "poll_minus_stored_totals": "poll_minus_stored_totals",
     "ad_poll_gaps": "ad_poll_gaps",
+    "ads_intraday_pace": "ads_intraday_pace",
     "report_day": "report_day",
     "campaign_payload_elements": "campaign_payload_elements",
     "active_campaign_ids": "active_campaign_ids",
@@ -54,6 +55,8 @@ QUERY_SQL = {
     "search_funnel_by_sku": "search_funnel_by_sku",
     "search_position_changes": "search_position_changes",
     "search_funnel_conversion": "search_funnel_conversion",
+    "search_phrase_report": "search_phrase_report",
+    "search_run_summary": "search_run_summary",
     "top_search_queries": "top_search_queries",
     "search_metrics_flat": "search_metrics_flat",
     "search_item_rejects": "search_item_rejects",

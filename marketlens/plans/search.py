@@ -8,7 +8,7 @@ capture), where the last landing wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -223,6 +223,51 @@ def search_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_changes(search_funnel_load(spark, tables_dir))
 
 
+def phrase_of(keyword: Column) -> Column:
+    """A search phrase without its spelling's case, white space and ``ё``."""
+    plain = F.translate(F.lower(keyword), "ё", "е")
+    return F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))
+
+
+def phrase_report(stored: DataFrame) -> DataFrame:
+    """Per account, day and phrase, over all SKUs and spellings: its SKUs, clicks, orders and best position."""
+    best = F.min(F.when(F.col("rank") > 0, F.struct("rank", "sku")))
+    return (stored.groupBy("account_id", "day", phrase_of(F.col("keyword")).alias("phrase"))
+            .agg(F.count_distinct("sku").alias("skus"), F.sum("clicks").alias("clicks"),
+                 F.sum("orders").alias("orders"), best.alias("_best"))
+            .select("account_id", "day", "phrase", "skus", "clicks", "orders",
+                    F.col("_best.sku").alias("best_sku"), F.col("_best.rank").alias("best_rank")))
+
+
+def search_phrase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search phrase per account and day: the SKUs that compete for it and the one that ranks best."""
+    return phrase_report(search_funnel_load(spark, tables_dir))
+
+
+def run_summary(responses: DataFrame) -> DataFrame:
+    """Per search run: batches that landed, were delivered, were retried and failed, and the items delivered.
+
+    A response delivers if its status is 200 and its body has an item list, even an empty one.
+    A batch's items are those of its last delivering response.
+    """
+    items = F.when(F.col("http_status") == 200, F.size(J.json_array(J.parse_body("body"), "$.data.items")))
+    landings = responses.select("account_id", "run_id", "batch_no", "seq", items.alias("items"))
+    batches = landings.groupBy("account_id", "run_id", "batch_no").agg(
+        F.count_distinct("seq").alias("responses"),
+        F.max(F.when(F.col("items") >= 0, F.struct("seq", "items"))).alias("last"))
+    failed = F.col("last").isNull()
+    return batches.groupBy("account_id", "run_id").agg(
+        F.count(F.lit(1)).alias("batches"), F.count_if(~failed).alias("delivered"),
+        F.count_if(F.col("responses") > 1).alias("retried"),
+        F.sort_array(F.collect_list(F.when(failed, F.col("batch_no")))).alias("failed_batches"),
+        F.coalesce(F.sum("last.items"), F.lit(0)).alias("items"))
+
+
+def search_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search run's delivered, retried and failed SKU batches, so that the failed ones can be requested again."""
+    return run_summary(read_table(spark, tables_dir, "search_responses"))
+
+
 def top_search_queries(spark: SparkSession, tables_dir: str, k: int = RESULT_LIMIT) -> DataFrame:
     """Per SKU and day, the ``k`` phrases with the most add-to-cart conversion, by position.
 

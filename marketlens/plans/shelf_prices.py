@@ -16,7 +16,7 @@ from marketlens.functions import text as tx
 from marketlens.functions.money import cofinancing_rate as cofinancing_expr
 from marketlens.functions.time import moscow_day
 from marketlens.operators.merge import last_per_key
-from marketlens.sources.html_pages import decode_offer_pages
+from marketlens.sources.html_pages import OFFER_MARKUP, OfferMarkup, decode_offer_pages
 from marketlens.sources.landed import read_table
 
 KEY = ["account_id", "sku_seller", "day"]
@@ -57,9 +57,11 @@ def page_offers(pages: DataFrame) -> DataFrame:
         (F.col("_first_bad") > 0).alias("failed"))
 
 
-def kept_offers(pages: DataFrame) -> DataFrame:
+def kept_offers(pages: DataFrame, link_marker: str = tx.PRODUCT_LINK_MARKER) -> DataFrame:
     """Offers before the first bad one of each page, one row per offer, with the day.
 
+    The product link is the offer's first link that contains ``link_marker``.
+
     Copies of a landing are not collapsed: they share ``seq`` and offer order,
     so they cannot change a last-wins result.
     """
@@ -76,7 +78,7 @@ def kept_offers(pages: DataFrame) -> DataFrame:
         F.when(F.coalesce(r["sku_text"], F.lit("")) != "", r["sku_text"]).alias("sku_seller"),
         my_price.alias("my_price"), shelf.alias("price_in_display"),
         cofinancing_expr(my_price, shelf).alias("cofinancing"),
-        tx.first_product_url(r["hrefs"]).alias("link"))
+        tx.first_product_url(r["hrefs"], link_marker).alias("link"))
 
 
 def latest_shelf_prices(pages: DataFrame) -> DataFrame:
@@ -92,10 +94,10 @@ def offers_without_sku(pages: DataFrame) -> DataFrame:
     ).dropDuplicates(["seq", "row_no"])
 
 
-def page_worklist(pages_raw: DataFrame) -> DataFrame:
+def page_worklist(pages_raw: DataFrame, markup: OfferMarkup = OFFER_MARKUP) -> DataFrame:
     """Pages 1..max of each run from the first pager block of the run's first page 1."""
     first_pages = pages_raw.filter(F.col("page_no") == 1)
-    decoded = decode_offer_pages(first_pages).select("run_id", "account_id", "seq", "pager_titles")
+    decoded = decode_offer_pages(first_pages, markup=markup).select("run_id", "account_id", "seq", "pager_titles")
     first = (decoded.groupBy("run_id")
              .agg(F.min_by(F.struct("account_id", "pager_titles"), F.col("seq")).alias("_p"))
              .select("run_id", "_p.account_id", "_p.pager_titles"))
@@ -189,25 +191,34 @@ def shelf_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_shelf_prices_load(spark: SparkSession, tables_dir: str, table_path: str,
                           worklist_path: str | None = None, summary_path: str | None = None,
                           rejects_path: str | None = None) -> int:
-    """Upsert landed listing pages into shelf_prices at ``table_path``, rewriting touched days.
+    """:func:`load_offer_pages` for the landed listing pages of ``tables_dir``."""
+    return load_offer_pages(read_table(spark, tables_dir, "offer_pages"), table_path,
+                            worklist_path, summary_path, rejects_path)
+
+
+def load_offer_pages(raw: DataFrame, table_path: str, worklist_path: str | None = None,
+                     summary_path: str | None = None, rejects_path: str | None = None,
+                     markup: OfferMarkup = OFFER_MARKUP, link_marker: str = tx.PRODUCT_LINK_MARKER) -> int:
+    """Upsert listing pages into shelf_prices at ``table_path``, rewriting touched days.
 
     Side outputs: the page worklist, the per-run summary and the offers
-    quarantined for a missing seller SKU.  Returns the rows in the rewritten days.
+    quarantined for a missing seller SKU.  ``markup`` and ``link_marker`` say how the pages
+    mark their offers and product links.  Returns the rows in the rewritten days.
     """
-    raw = read_table(spark, tables_dir, "offer_pages")
-    pages = decode_offer_pages(raw)
+    pages = decode_offer_pages(raw, markup=markup)
     if worklist_path:
-        page_worklist(raw).write.mode("overwrite").parquet(worklist_path)
+        page_worklist(raw, markup).write.mode("overwrite").parquet(worklist_path)
     if summary_path:
         run_summary(pages).write.mode("overwrite").parquet(summary_path)
     if rejects_path:
         offers_without_sku(pages).write.mode("overwrite").parquet(rejects_path)
-    return store_shelf_prices(spark, pages, table_path)
+    return store_shelf_prices(raw.sparkSession, pages, table_path, link_marker)
 
 
-def store_shelf_prices(spark: SparkSession, decoded_pages: DataFrame, table_path: str) -> int:
+def store_shelf_prices(spark: SparkSession, decoded_pages: DataFrame, table_path: str,
+                       link_marker: str = tx.PRODUCT_LINK_MARKER) -> int:
     """Last-wins merge of decoded pages into the day-partitioned table at ``table_path``."""
     from marketlens.operators.sinks import merge_last_wins_into
-    offers = kept_offers(decoded_pages).filter(F.col("sku_seller").isNotNull())
+    offers = kept_offers(decoded_pages, link_marker).filter(F.col("sku_seller").isNotNull())
     return merge_last_wins_into(spark, table_path, offers.select(*COLUMNS, "seq", "row_no"),
                                 KEY, ["seq", "row_no"], COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,11 +29,23 @@ VOID_ELEMENTS = frozenset(
 BLOCK_ELEMENTS = frozenset(
     "address article aside blockquote dd div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split())
+TABLE_ELEMENTS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 LEADERBOARD_ROW_CLASSES = ("lb-row", "lb-row-hover")
-OFFER_ROW_ATTRIBUTE = "data-e2e-row-offer-id"
-OFFER_FIELDS = {"offer-id": "sku_text", "price-cell": "price_text", "showcase-cell": "showcase_text"}
-PAGER_CLASS = "pager-pages"
+
+
+class OfferMarkup(NamedTuple):
+    """Names by which a listing page marks its offers, their parts and its pagination."""
+
+    row_attribute: str = "data-e2e-row-offer-id"
+    node_attribute: str = "data-e2e"
+    sku: str = "offer-id"
+    price: str = "price-cell"
+    showcase: str = "showcase-cell"
+    pager_class: str = "pager-pages"
+
+
+OFFER_MARKUP = OfferMarkup()
 
 
 def _classes(attrs) -> set[str]:
@@ -145,71 +158,66 @@ def table_rows(html: str | None, row_classes: Sequence[str] = LEADERBOARD_ROW_CL
 
 
 class _OfferRows(_FastParser):
-    """Offer rows with their tagged nodes and links, plus the first pagination block."""
+    """Offer rows with their tagged nodes and links, plus the first pagination block.
 
-    def __init__(self, row_attribute: str, fields: dict[str, str], pager_class: str):
+    Open elements are kept with what they collect, so tagged nodes may lie within one another
+    and an offer may hold tables of its own.
+    """
+
+    def __init__(self, markup: OfferMarkup):
         super().__init__(convert_charrefs=True)
-        self.row_attribute = row_attribute
-        self.fields = fields
-        self.pager_class = pager_class
+        self.markup = markup
+        self.fields = {markup.sku: "sku_text", markup.price: "price_text", markup.showcase: "showcase_text"}
         self.rows: list[dict] = []
-        self.row: dict | None = None
-        self.row_depth = 0
-        self.capture: list | None = None
-        self.capture_depth = 0
         self.pager_titles: list[str] | None = None
-        self.pager_depth = 0
-        self.pager_done = False
-
-    def _close_row(self):
-        if self.row is not None:
-            self._close_capture()
-            self.rows.append(self.row)
-            self.row = None
-
-    def _close_capture(self):
-        if self.capture is not None:
-            name, pieces = self.capture
-            self.row[name] = "".join(p.strip() for p in pieces if p.strip())
-            self.capture = None
+        self.pager_level: int | None = None
+        # Open elements: the tag, and how many offers and texts were open around it.
+        self.elements: list[tuple[str, int, int]] = []
+        self.offers: list[dict] = []
+        self.texts: list[list[str]] = []
+
+    def _close(self, tag: str) -> None:
+        """Close the innermost open ``tag`` with all inside it, but never one around the current table or cell."""
+        borders = ("table",) if tag in TABLE_ELEMENTS else ("table", "td", "th")
+        for level in range(len(self.elements) - 1, -1, -1):
+            name, offers, texts = self.elements[level]
+            if name == tag:
+                del self.elements[level:], self.offers[offers:], self.texts[texts:]
+                if self.pager_level is not None and self.pager_level >= level:
+                    self.pager_level = None
+                return
+            if name in borders:
+                return
 
     def handle_starttag(self, tag, attrs):
-        void = tag in VOID_ELEMENTS
-        if tag == "div" and not self.pager_done:
-            if self.pager_titles is not None:
-                self.pager_depth += 1
-            elif self.pager_class in _classes(attrs):
-                self.pager_titles = []
-                self.pager_depth = 1
-        if tag == "button" and self.pager_titles is not None and not self.pager_done:
+        if tag in ("tr", "td", "th"):
+            for sibling in ("tr",) if tag == "tr" else ("td", "th"):
+                self._close(sibling)
+        if tag not in VOID_ELEMENTS:
+            self.elements.append((tag, len(self.offers), len(self.texts)))
+        if tag == "div" and self.pager_titles is None and self.markup.pager_class in _classes(attrs):
+            self.pager_titles, self.pager_level = [], len(self.elements) - 1
+        elif tag == "button" and self.pager_level is not None:
             title = _attr(attrs, "title")
             if title is not None:
                 self.pager_titles.append(title)
-        if tag == "tr":
-            self._close_row()
-            if any(name == self.row_attribute for name, _ in attrs):
-                self.row = {"hrefs": [], **{v: None for v in self.fields.values()}}
-                self.row_depth = 1
-            return
-        if self.row is None:
-            return
-        if not void:
-            self.row_depth += 1
-        if tag == "a":
-            href = _attr(attrs, "href")
+        if self.offers:
+            self._collect(tag, attrs)
+        if tag == "tr" and any(name == self.markup.row_attribute for name, _ in attrs):
+            self.rows.append({"hrefs": [], **{field: None for field in self.fields.values()}})
+            self.offers.append(self.rows[-1])
+
+    def _collect(self, tag, attrs):
+        """Note a link or the start of a tagged node for every offer around it."""
+        href = _attr(attrs, "href") if tag == "a" else None
+        field = self.fields.get(_attr(attrs, self.markup.node_attribute))
+        for offer in self.offers:
             if href is not None:
-                self.row["hrefs"].append(href)
-        if self.capture is not None:
-            if not void:
-                self.capture_depth += 1
-            return
-        field = self.fields.get(_attr(attrs, "data-e2e"))
-        if field is not None and self.row[field] is None:
-            if void:
-                self.row[field] = ""
-            else:
-                self.capture = (field, [])
-                self.capture_depth = 1
+                offer["hrefs"].append(href)
+            if field is not None and offer[field] is None:
+                offer[field] = []
+                if tag not in VOID_ELEMENTS:
+                    self.texts.append(offer[field])
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -217,39 +225,26 @@ class _OfferRows(_FastParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag == "div" and self.pager_titles is not None and not self.pager_done:
-            self.pager_depth -= 1
-            if self.pager_depth == 0:
-                self.pager_done = True
-        if self.row is None:
-            return
-        if tag == "tr" or tag in ("table", "tbody"):
-            self._close_row()
-            return
-        if tag in VOID_ELEMENTS:
-            return
-        self.row_depth -= 1
-        if self.capture is not None:
-            self.capture_depth -= 1
-            if self.capture_depth == 0:
-                self._close_capture()
+        self._close(tag)
 
     def handle_data(self, data):
-        if self.capture is not None:
-            self.capture[1].append(data)
+        for text in self.texts:
+            text.append(data.strip())
 
     def finish(self):
         self.close()
-        self._close_row()
+        for offer in self.rows:
+            for field in self.fields.values():
+                if offer[field] is not None:
+                    offer[field] = "".join(offer[field])
         return self.rows, self.pager_titles
 
 
-def offer_rows(html: str | None, row_attribute: str = OFFER_ROW_ATTRIBUTE,
-               fields: dict[str, str] | None = None, pager_class: str = PAGER_CLASS):
+def offer_rows(html: str | None, markup: OfferMarkup = OFFER_MARKUP):
     """Offer rows (tagged node texts and all hrefs) and the titles of the first pager block."""
     if not html:
         return [], None
-    parser = _OfferRows(row_attribute, fields or OFFER_FIELDS, pager_class)
+    parser = _OfferRows(markup)
     parser.feed(html)
     return parser.finish()
 
@@ -291,7 +286,8 @@ def decode_leaderboards(pages: DataFrame, html_col: str = "html",
     return pages.mapInArrow(run, schema)
 
 
-def decode_offer_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def decode_offer_pages(pages: DataFrame, html_col: str = "html",
+                       markup: OfferMarkup = OFFER_MARKUP) -> DataFrame:
     """Replace the HTML column by offer ``rows`` and the first pager block's ``pager_titles``."""
     schema = _with_column(pages, html_col, [
         T.StructField("rows", OFFER_ROWS),
@@ -304,7 +300,7 @@ def decode_offer_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
         for batch in batches:
             rows_out, titles_out = [], []
             for h in batch.column(html_col).to_pylist():
-                rows, titles = offer_rows(h)
+                rows, titles = offer_rows(h, markup)
                 rows_out.append([dict(r, row_no=i) for i, r in enumerate(rows)])
                 titles_out.append(titles)
             kept = batch.drop_columns([html_col])

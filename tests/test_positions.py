@@ -182,3 +182,27 @@ def test_category_share_concentration(spark, land):
     assert (kids["sellers"], kids["total_share"], kids["top_share"], kids["sellers_to_half"]) == (
         4, 65.0, 60.0, 3)
     assert got["Toys"]["sellers_to_half"] is None and got["Toys"]["top_share"] == 20.0
+
+
+def test_bad_rows_may_cost_only_themselves(spark, land):
+    d, base = _tables(land), tempfile.mkdtemp(prefix="positions-rows-")
+    positions.run_positions_load(spark, d, f"{base}/table", bad_rows_path=f"{base}/bad", on_error="row")
+    stored = rows_of(spark.read.parquet(f"{base}/table"), positions.KEY)
+    assert ("AFTER BAD", "Kids") in {(r["seller"], r["category"]) for r in stored}
+    assert "ТРЕТИЙ" not in {r["seller"] for r in stored}
+    bad = rows_of(spark.read.parquet(f"{base}/bad"), ["seq", "row_no"])
+    assert [(r["seq"], r["row_no"], r["reason"]) for r in bad] == [
+        (1, 4, "missing_revenue"), (2, 1, "missing_seller_text"), (5, 1, "missing_seller_text")]
+
+
+def test_revenue_ranking(spark):
+    # Sellers made up for the test; D has no revenue at all.
+    day, other = date(2026, 6, 1), date(2026, 6, 2)
+    stored = spark.createDataFrame(
+        [(1, "A", day, "x", 10), (1, "A", day, "y", 20), (1, "B", day, "x", 30), (1, "C", day, "x", 40),
+         (1, "D", other, "x", 0), (2, "A", day, "x", 5)],
+        "account_id long, seller string, day date, category string, revenue long")
+    got = {(r["account_id"], r["seller"]): (r["categories"], r["revenue"], r["revenue_share"], r["revenue_rank"])
+           for r in rows_of(positions.revenue_ranking(stored))}
+    assert got == {(1, "A"): (2, 30, 0.3, 2), (1, "B"): (1, 30, 0.3, 2), (1, "C"): (1, 40, 0.4, 1),
+                   (1, "D"): (1, 0, None, 1), (2, "A"): (1, 5, 1.0, 1)}

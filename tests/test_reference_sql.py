@@ -23,6 +23,7 @@ QUERIES = {
     "ad_poll_rejects": ads.ad_poll_rejects,
     "poll_minus_stored_totals": ads.poll_minus_stored_totals,
     "ad_poll_gaps": ads.ad_poll_gaps,
+    "ads_intraday_pace": ads.ads_intraday_pace,
     "report_day": ads.report_day,
     "campaign_payload_elements": ads.campaign_payload_elements,
     "active_campaign_ids": ads.active_campaign_ids,
@@ -31,6 +32,8 @@ QUERIES = {
     "search_funnel_by_sku": search.search_funnel_by_sku,
     "search_position_changes": search.search_position_changes,
     "search_funnel_conversion": search.search_funnel_conversion,
+    "search_phrase_report": search.search_phrase_report,
+    "search_run_summary": search.search_run_summary,
     "top_search_queries": search.top_search_queries,
     "search_metrics_flat": search.search_metrics_flat,
     "search_item_rejects": search.search_item_rejects,

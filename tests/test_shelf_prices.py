@@ -7,7 +7,7 @@ import tempfile
 from datetime import date
 
 from marketlens.plans import shelf_prices as sp
-from marketlens.sources.html_pages import offer_rows
+from marketlens.sources.html_pages import OfferMarkup, offer_rows
 from marketlens.sources.landed import SCHEMAS
 from marketlens.streaming import jobs
 
@@ -147,3 +147,30 @@ def test_load_side_outputs(spark, land):
         "run-1", "run-2", "run-3"}
     rejects = [(r["seq"], r["row_no"], r["reason"]) for r in rows_of(spark.read.parquet(f"{base}/rejects"))]
     assert rejects == [(1, 2, "missing_sku_seller")]
+
+
+def test_nested_nodes_and_tables():
+    # Made-up markup: one node inside another, and a table of its own inside an offer.
+    rows, _ = offer_rows(
+        '<table><tr data-e2e-row-offer-id="1"><td data-e2e="price-cell">10 ₽<b data-e2e="showcase-cell">9 ₽</b>'
+        '<td><table><tr><td>note</td></tr></table><a href="/after">x</a><i data-e2e="offer-id"> N </i></td></tr>'
+        '<tr data-e2e-row-offer-id="2"><td><p data-e2e="offer-id">M</tr></table><a href="/outside">y</a>')
+    assert rows == [
+        {"hrefs": ["/after"], "sku_text": "N", "price_text": "10 ₽9 ₽", "showcase_text": "9 ₽"},
+        {"hrefs": [], "sku_text": "M", "price_text": None, "showcase_text": None}]
+
+
+def test_load_of_pages_with_other_markup(spark, land):
+    def renamed(page):
+        html = page["html"].replace("data-e2e", "data-q").replace("price-cell", "own").replace("pager-pages", "pages")
+        return {**page, "html": html.replace("shelf.example/product", "mall.example/card")}
+
+    base = tempfile.mkdtemp(prefix="shelf-markup-")
+    raw = spark.read.parquet(f"{land(offer_pages=[renamed(p) for p in PAGES])}/offer_pages.parquet")
+    markup = OfferMarkup("data-q-row-offer-id", "data-q", price="own", pager_class="pages")
+    sp.load_offer_pages(raw, f"{base}/table", f"{base}/worklist", markup=markup, link_marker="mall.example/card")
+    got = rows_of(spark.read.parquet(f"{base}/table").select(*sp.COLUMNS), sp.KEY)
+    want = rows_of(sp.shelf_prices_load(spark, land(offer_pages=PAGES)), sp.KEY)
+    assert [{**r, "link": None} for r in got] == [{**r, "link": None} for r in want]
+    assert got[0]["link"] == "https://mall.example/card/1"
+    assert spark.read.parquet(f"{base}/worklist").count() == 5

@@ -140,3 +140,14 @@ def test_run_history(spark, land):
              r["previous_verdict"]) for r in got] == [
         ("run-1", 5, 2, False, None, None), ("run-2", 2, 2, False, "run-1", False),
         ("run-3", 0, 0, True, "run-2", False), ("run-4", 0, 0, True, "run-3", True)]
+
+
+def test_pages_that_landed_again(spark, land):
+    # Made-up pages: the first landing of each is deliberately truncated.
+    d = land(price_pages=[_pg(1, "r", "before", 1, raw='{"items":['), _pg(2, "r", "before", 1, [_item("a", 1, "5", "4")], 1),
+                          _pg(3, "r", "before", 1, [_item("b", 2, "5", "4")], 1), _pg(4, "r", "after", 1, raw="{"),
+                          _pg(5, "r", "after", 1, [_item("a", 1, "5", "4")], 1)])
+    assert [r["offer_id"] for r in rows_of(pc.price_page_items(spark, d), ["snapshot"])] == ["a", "a"]
+    got = rows_of(pc.price_reconciliation(spark, d), ["offer_id"])
+    assert [(r["offer_id"], r["offer_id_after"]) for r in got] == [("a", "a"), ("b", None)]
+    assert rows_of(pc.price_check_run(spark, d)) == []

@@ -1,5 +1,5 @@
--- Before items left-joined to after items of the run over every landed page.
-WITH items AS ({price_items})
+-- Before items left-joined to after items of the run over every landing of a page.
+WITH items AS ({price_landed_items})
 SELECT b.account_id, b.run_id, b.offer_id, b.product_id, b.min_price, b.price,
        a.offer_id AS offer_id_after, a.min_price AS min_price_after, a.price AS price_after,
        coalesce(b.min_price = a.min_price, false) AS equal_min_price,

@@ -10,6 +10,11 @@ group of any size costs one comparison for each member.  The sketches' Jaccard
 estimate, corrected for accidental register matches, drops hopeless pairs, and
 the full shingle sets of the rest decide.
 
+Large buckets whose classes are still apart after that are searched in full.  Their
+sets are written as differences from a reference, the shingles that most of them
+have.  What two sets differ in follows from the sizes of their differences and the
+elements that these share, so few rows stand for a family of long, similar texts.
+
 Documents with equal sets are one class from the start: they never form pairs.
 """
 
@@ -39,6 +44,8 @@ CHANCE_MATCHES = 0.1699
 ESTIMATE_DEVIATIONS = 4.0
 #: Classes of a band bucket that are compared pair by pair.
 SMALL_BUCKET = 32
+#: Texts, on average, that a large family's reference set is taken from; any reference gives the same links.
+REFERENCE_TEXTS = 32
 
 _SKETCH_SCHEMA = ("row_id long, doc_id long, n_shingles long, set_a long, set_b long, "
                   "registers binary")
@@ -104,6 +111,28 @@ def _sets_by_row(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (hashes[first[i]:first[i + 1]] for i in range(len(first) - 1))
 
 
+def _reference_set(family: pa.Table) -> pa.Table:
+    """The shingles that more than half of a family's texts have."""
+    sets = list(_sets_by_row(family.column("text").combine_chunks()))
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    common = shingles[2 * counts > len(sets)].view(np.int64)
+    return pa.table({"centre_id": family.column("centre_id")[:1],
+                     "reference": pa.array([common], pa.list_(pa.int64()))})
+
+
+def _difference_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes, differences = [], []
+        for shingles, reference in zip(_sets_by_row(batch.column("text")), batch.column("reference")):
+            common = reference.values.to_numpy().view(np.uint64) if reference.is_valid else np.empty(0, np.uint64)
+            sizes.append(len(shingles))
+            differences.append(np.setxor1d(shingles, common, assume_unique=True).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("centre_id", "class_id", "root")), pa.array(sizes, pa.int64()),
+             pa.array(differences, pa.list_(pa.int64()))],
+            names=["centre_id", "class_id", "root", "n_shingles", "difference"])
+
+
 def _may_reach(threshold_percent: int) -> Column:
     """Whether the sketches of a pair leave the threshold within reach."""
     threshold = threshold_percent / 100
@@ -140,23 +169,27 @@ def _pairs_within(bucket: DataFrame, threshold_percent: int) -> DataFrame:
             .select(F.explode(pairs).alias("pair")).select("pair.*"))
 
 
-def _pairs_with_centre(buckets: DataFrame, weights: DataFrame, threshold_percent: int) -> DataFrame:
-    """Each bucket's classes paired with its most central one."""
+def _with_centre(buckets: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each bucket's classes with its most central one."""
     centre = F.max(F.struct("weight", (-F.col("class_id")).alias("order"), "n_shingles")).alias("centre")
     centres = buckets.join(weights, "class_id").groupBy("band_key").agg(centre).select(
         "band_key", (-F.col("centre.order")).alias("centre_id"), F.col("centre.n_shingles").alias("n_centre"))
-    return (buckets.join(centres, "band_key")
-            .filter((F.col("class_id") != F.col("centre_id"))
-                    & _alike_in_size(F.col("n_shingles"), F.col("n_centre"), threshold_percent))
+    return buckets.join(centres, "band_key")
+
+
+def _pairs_with_centre(centred: DataFrame, threshold_percent: int) -> DataFrame:
+    return (centred.filter((F.col("class_id") != F.col("centre_id"))
+                           & _alike_in_size(F.col("n_shingles"), F.col("n_centre"), threshold_percent))
             .select(F.least("class_id", "centre_id").alias("a"), F.greatest("class_id", "centre_id").alias("b")))
 
 
-def _candidate_pairs(classes: DataFrame, threshold_percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of classes that share a bucket of some band, a < b: those with a centre, and the rest.
+def _candidate_pairs(classes: DataFrame, threshold_percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs (a, b) of classes that share a bucket of some band, a < b: those with a centre, and others.
 
     Every bucket pairs its classes with the most central one.  Up to ``SMALL_BUCKET`` classes are also
     paired with one another.  A larger bucket is split by the registers that follow, twice as many each
-    time, and its parts are treated alike, until they are small or all registers count.
+    time, and its parts are treated alike, until they are small or all registers count.  That leaves
+    pairs of larger buckets out, so these are returned too, as families (centre_id, class_id).
     """
     members = classes.select("class_id", "n_shingles", "registers",
                              F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
@@ -168,13 +201,16 @@ def _candidate_pairs(classes: DataFrame, threshold_percent: int) -> tuple[DataFr
         if depth == 1:
             weights = write_scratch(members.groupBy("class_id").agg(F.sum("size").alias("weight")), "band-weights")
         within.append(_pairs_within(members.filter(F.col("size") <= SMALL_BUCKET), threshold_percent))
-        central.append(_pairs_with_centre(members, weights, threshold_percent))
+        centred = _with_centre(members, weights)
+        central.append(_pairs_with_centre(centred, threshold_percent))
+        if depth == 1:
+            families = centred.filter(F.col("size") > SMALL_BUCKET).select("centre_id", "class_id").distinct()
         members = members.filter(F.col("size") > SMALL_BUCKET)
         if depth >= BANDS or members.isEmpty():
             break
         depth *= 2
         members = members.join(classes.select("class_id", "registers"), "class_id")
-    return reduce(DataFrame.union, central).distinct(), reduce(DataFrame.union, within).distinct()
+    return reduce(DataFrame.union, central).distinct(), reduce(DataFrame.union, within).distinct(), families
 
 
 def _within_reach(pairs: DataFrame, classes: DataFrame, threshold_percent: int) -> DataFrame:
@@ -199,20 +235,71 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, threshold_percent: int) -> Da
                          .select("a", "b"), "near-duplicate-links")
 
 
+def _differences(families: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sets of the families that lie in several groups, as differences from the family's reference."""
+    members = (families.join(groups.select(F.col("node").alias("class_id"), "root"), "class_id", "left")
+               .select("centre_id", "class_id", F.coalesce("root", "class_id").alias("root")))
+    apart = (members.groupBy("centre_id").agg(F.count("*").alias("size"), F.min("root").alias("first_root"),
+                                              F.max("root").alias("last_root"))
+             .filter("first_root != last_root").select("centre_id", "size"))
+    members = write_scratch(members.join(apart, "centre_id"), "family-members")
+    sampled = members.filter(F.pmod(F.xxhash64("class_id"), "size") < REFERENCE_TEXTS)
+    references = write_scratch(
+        sampled.join(texts, "class_id").select("centre_id", "text").groupBy("centre_id")
+        .applyInArrow(_reference_set, "centre_id long, reference array<long>"), "family-references")
+    found = (members.join(texts, "class_id").join(references, "centre_id", "left")
+             .select("centre_id", "class_id", "root", "reference", "text")
+             .mapInArrow(_difference_batches, "centre_id long, class_id long, root long, n_shingles long, "
+                                              "difference array<long>"))
+    return write_scratch(found.withColumn("set_id", F.xxhash64("difference"))
+                         .dropDuplicates(["centre_id", "class_id", "set_id"]), "family-differences")
+
+
+def _links_within_families(differences: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (a, b) that join all near duplicates of each family, given by :func:`_differences`.
+
+    Two sets reach the threshold if their ``excess`` adds up to no more than the weight of the elements
+    that their differences share.  Where nothing need be shared, both also reach it with the set of least
+    excess, so links to that one do.  All others share an element, and those are counted.
+    """
+    weight = 100 + threshold_percent
+    sets = differences.withColumn(
+        "excess", F.size("difference") * weight - F.col("n_shingles") * (100 - threshold_percent))
+    least = sets.groupBy("centre_id").agg(F.min(F.struct("excess", "class_id", "root")).alias("least"))
+    linked = F.col("excess") + F.col("least.excess") <= 0
+    sets = sets.join(least, "centre_id").withColumn("linked", linked).withColumn(
+        "joined", F.col("linked") | (F.col("root") == F.col("least.root")))
+    to_least = sets.filter(F.col("linked") & (F.col("class_id") != F.col("least.class_id"))).select(
+        F.least("class_id", "least.class_id").alias("a"), F.greatest("class_id", "least.class_id").alias("b"))
+
+    def side(name: str) -> DataFrame:
+        return sets.select("centre_id", F.explode("difference").alias("element"), *[
+            F.col(c).alias(f"{c}_{name}") for c in ("class_id", "set_id", "root", "joined", "excess")])
+
+    shared = (side("a").filter("not joined_a").join(side("b"), ["centre_id", "element"])
+              .filter("root_a != root_b and (joined_b or class_id_a < class_id_b)")
+              .groupBy("centre_id", "class_id_a", "set_id_a", "class_id_b", "set_id_b",
+                       (F.col("excess_a") + F.col("excess_b")).alias("excess")).count()
+              .filter(F.col("count") * 2 * weight >= F.col("excess")))
+    return to_least.union(shared.select(F.least("class_id_a", "class_id_b"), F.greatest("class_id_a", "class_id_b")))
+
+
 def near_duplicate_links(classes: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
     """Links (a, b) that join every group of near-duplicate classes, confirmed on full shingle sets.
 
     ``classes`` has class_id, n_shingles and registers; ``texts`` has class_id and text.  Pairs with
     centres come first; the others are compared only where those links leave them apart.
     """
-    central, within = _candidate_pairs(classes, threshold_percent)
+    central, within, families = _candidate_pairs(classes, threshold_percent)
     links = _confirmed(_within_reach(central, classes, threshold_percent), texts, threshold_percent)
     groups = smallest_reachable(links)
     apart = within
     for name in ("a", "b"):
         apart = apart.join(groups.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}")), name, "left")
     apart = apart.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    return links.union(_confirmed(_within_reach(apart, classes, threshold_percent), texts, threshold_percent))
+    links = links.union(_confirmed(_within_reach(apart, classes, threshold_percent), texts, threshold_percent))
+    differences = _differences(families, groups, texts)
+    return links if differences.isEmpty() else links.union(_links_within_families(differences, threshold_percent))
 
 
 def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 80) -> DataFrame:

@@ -72,6 +72,30 @@ def test_near_duplicate_groups_match_all_pairs(documents, rows):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], r.doc_id == root[r.doc_id])
 
 
+def test_large_families_without_their_original_are_searched_in_full(spark):
+    rng = random.Random(1)
+    original, texts = invented(rng, 404), []
+    for k in range(700):
+        words = list(original)
+        for _ in range(5):
+            words[rng.randrange(len(words))] = f"edit{rng.random()}"
+        texts.append((k, " ".join(words)))
+    places = {}
+    has = np.zeros((len(texts), 40_000), np.float32)
+    for k, text in texts:
+        words = text.split()
+        for i in range(len(words) - 4):
+            has[k, places.setdefault(tuple(words[i:i + 5]), len(places))] = 1
+    common, sizes = has @ has.T, has.sum(1)
+    near = 100 * common >= 85 * (sizes[:, None] + sizes - common)
+    root = np.arange(len(texts))
+    while (lower := np.where(near, root, len(texts)).min(1)).tolist() != root.tolist():
+        root = lower
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(frame, 85).collect()}
+    assert got == dict(enumerate(root.tolist()))
+
+
 def test_smallest_reachable_follows_long_chains(spark):
     chain = [(k + 1, k) for k in range(40)] + [(100, 101), (7, 7)]
     got = {r.node: r.root for r in smallest_reachable(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -20,6 +20,9 @@ from marketlens.sources.landed import table_path
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("head script style template noscript title iframe object svg math audio video canvas "
                     "select datalist textarea".split())
+#: Tags that may stand in a head; any other, and any text, ends it.
+_HEAD_PARTS = frozenset("base basefont bgsound head html link meta noframes noscript script style template "
+                        "title".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table blockquote pre figure".split())
 _BLOCKS = _SPACED | frozenset("address article aside body dd details dialog div dt fieldset figcaption footer "
                               "form header hgroup hr html legend li main nav search section summary center "
@@ -86,6 +89,8 @@ class _PageText(HTMLParser):
         return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in _HEAD_PARTS:
+            self._pop()
         if tag in _TABLE_PARTS and not self.counts["table"]:
             return
         self._close_implied(tag)
@@ -101,6 +106,8 @@ class _PageText(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._pop()
         element = self.open[-1]
         if element.hidden:
             return

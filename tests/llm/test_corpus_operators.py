@@ -197,6 +197,13 @@ def test_visible_text():
     assert visible_text("<div>" * 3000 + "deep<![x") .startswith("deep")
 
 
+def test_visible_text_of_pages_that_leave_the_end_of_the_head_out():
+    head = "<html><head><meta charset=utf-8><title>no</title><style>no</style>"
+    assert visible_text(f"{head}<body><p>One<p>Two") == "One\n\nTwo"
+    assert visible_text(f"{head}\n<div>One</div>Two") == "One\nTwo"
+    assert visible_text(f"{head}\nOne <b>two</b>") == "One two"
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_match_the_library(documents, rows):
     from tokenizers import Tokenizer

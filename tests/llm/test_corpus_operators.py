@@ -137,6 +137,21 @@ def test_shared_lines_deplete_documents(spark):
     assert {r.doc_id for r in judged.collect() if r.kept} == {100, 101}
 
 
+def test_shared_lines_are_removed_from_kept_documents(spark):
+    rng = random.Random(6)
+    shared = " ".join(invented(rng, 12))
+    own = {k: [" ".join(invented(rng, 40)) for _ in range(2)] for k in range(25)}
+    texts = [(k, f"{a}\n\n {shared.upper()}\n{b}\n{shared}", "a") for k, (a, b) in own.items()]
+    texts += [(None, f"{shared}\nleft", "a"), (200, f"{shared}\nleft", "b"), (201, None, "a"), texts[0]]
+    judged = line_rules.judge_documents(spark.createDataFrame(texts, "doc_id long, text string, h string"), F.col("h"))
+    got = judged.collect()
+    assert len(got) == len(texts)
+    assert {r.doc_id: (r.text, r.n_boilerplate_words) for r in got} == {
+        **{k: (f"{a}\n\n{b}", 24) for k, (a, b) in own.items()},
+        None: ("left", 12), 200: (f"{shared}\nleft", 0), 201: (None, 0)}
+    assert {r.doc_id for r in got if r.kept} == set(own)
+
+
 def test_secrets_are_placed_and_judged_by_owner(spark):
     # Credentials made up for the test.
     copied, own = "Ab3" * 8, "Zx9" * 8

@@ -18,8 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.sources.landed import table_path
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style template noscript title iframe object svg math audio video canvas "
-                    "select datalist textarea".split())
+_UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas datalist".split())
+#: Parts of formulas and drawings that are not shown.
+_UNSEEN_WITHIN = {
+    "math": frozenset("annotation annotation-xml mphantom".split()),
+    "svg": frozenset("defs desc metadata symbol clippath mask pattern marker filter lineargradient "
+                     "radialgradient".split()),
+}
+#: The only elements of a drawing whose text is shown.
+_DRAWN_TEXT = frozenset(("text", "foreignobject"))
 #: Tags that may stand in a head; any other, and any text, ends it.
 _HEAD_PARTS = frozenset("base basefont bgsound head html link meta noframes noscript script style template "
                         "title".split())
@@ -27,6 +34,9 @@ _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol menu dl table blockquote pre figu
 _BLOCKS = _SPACED | frozenset("address article aside body dd details dialog div dt fieldset figcaption footer "
                               "form header hgroup hr html legend li main nav search section summary center "
                               "caption".split())
+#: Elements inside a paragraph that stand on lines of their own.
+_OWN_LINES = _DRAWN_TEXT | {"textarea", "option", "optgroup"}
+_VERBATIM = frozenset(("pre", "textarea"))
 _LISTS = frozenset(("ul", "ol", "menu"))
 _CELLS = frozenset(("td", "th"))
 _GROUPS = frozenset(("thead", "tbody", "tfoot"))
@@ -36,6 +46,8 @@ _TABLE_PARTS = _CELLS | _GROUPS | {"tr", "caption"}
 _IMPLIED_ENDS = {
     "li": (frozenset(("li",)), _LISTS), "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
     "dd": (frozenset(("dt", "dd")), frozenset(("dl",))), "tr": (frozenset(("tr",)), frozenset(("table",))),
+    "option": (frozenset(("option",)), frozenset(("select",))),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select",))),
     **{cell: (_CELLS, frozenset(("tr", "table"))) for cell in _CELLS},
     **{group: (_GROUPS | {"caption"}, frozenset(("table",))) for group in _GROUPS},
 }
@@ -89,6 +101,9 @@ class _PageText(HTMLParser):
         return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.counts["textarea"]:
+            self.handle_data(self.get_starttag_text())
+            return
         if self.open[-1].tag == "head" and tag not in _HEAD_PARTS:
             self._pop()
         if tag in _TABLE_PARTS and not self.counts["table"]:
@@ -100,8 +115,15 @@ class _PageText(HTMLParser):
         if tag in _VOID:
             self._pop()
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID and not self.counts["textarea"]:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
-        if self.counts[tag]:
+        if self.counts["textarea"] and tag != "textarea":
+            self.handle_data(f"</{tag}>")
+        elif self.counts[tag]:
             while self._pop() != tag:
                 pass
 
@@ -109,10 +131,10 @@ class _PageText(HTMLParser):
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self._pop()
         element = self.open[-1]
-        if element.hidden:
+        if element.hidden or self.counts["svg"] and not any(self.counts[tag] for tag in _DRAWN_TEXT):
             return
         if element.verbatim:
-            if element.tag == "pre" and not element.items:
+            if element.tag in _VERBATIM and not element.items:
                 data = data.removeprefix("\n")
                 element.items = 1
             first, *rest = data.split("\n")
@@ -151,14 +173,19 @@ class _PageText(HTMLParser):
     def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent = self.open[-1]
         hidden = (parent.hidden or tag in _UNSEEN or "hidden" in attrs
+                  or any(tag in parts and self.counts[whole] for whole, parts in _UNSEEN_WITHIN.items())
                   or bool(_HIDING_STYLE.search(attrs.get("style") or "")))
-        element = _Element(tag, parent.box, hidden, parent.verbatim or tag == "pre")
+        element = _Element(tag, parent.box, hidden, parent.verbatim or tag in _VERBATIM)
         if not hidden:
             if tag == "br":
                 parent.box.end_line(keep_empty=bool(parent.box.pieces))
             elif tag in _BLOCKS:
                 parent.box.end_line()
                 parent.box.gap |= tag in _SPACED and not (tag in _LISTS and self.counts["li"])
+            elif tag in _OWN_LINES:
+                parent.box.end_line()
+                if tag == "optgroup":
+                    parent.box.pieces.append(attrs.get("label") or "")
             if tag in _CELLS or tag in ("li", "blockquote"):
                 element.box = _Box()
             if tag in _CELLS:
@@ -175,7 +202,7 @@ class _PageText(HTMLParser):
 
     def _finish(self, element: _Element, parent: _Element) -> None:
         tag, box = element.tag, element.box
-        if element.verbatim and box.pieces and tag == "pre":
+        if element.verbatim and box.pieces and tag in _VERBATIM:
             self._end_verbatim_line(box)
         if tag in _CELLS:
             box.end_line()
@@ -198,7 +225,7 @@ class _PageText(HTMLParser):
         elif tag == "blockquote":
             box.end_line()
             parent.box.add([f"> {line}".rstrip() for line in box.lines])
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or tag in _OWN_LINES:
             box.end_line()
         if tag in _SPACED and not (tag in _LISTS and self.counts["li"]):
             parent.box.gap = True

@@ -219,6 +219,15 @@ def test_visible_text_of_pages_that_leave_the_end_of_the_head_out():
     assert visible_text(f"{head}\nOne <b>two</b>") == "One two"
 
 
+def test_visible_text_of_formulas_drawings_and_form_fields():
+    assert visible_text("<p>So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics>"
+                        "</math> holds") == "So x=2 holds"
+    assert visible_text("a<svg> <title>no</title><defs><text>no</text></defs><desc>no</desc><path/></svg>b") == "ab"
+    assert visible_text("<svg><g><text>One</text><text>Two <tspan>three</tspan></text></g></svg>") == "One\nTwo three"
+    assert visible_text("<p>Say<textarea>\na  <b>b</b>\n c<br/></textarea>end") == "Say\na  <b>b</b>\n c<br/>\nend"
+    assert visible_text("<select><option>a<option selected>b<optgroup label=More><option>c</select>d") == "a\nb\nMore\nc\nd"
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_match_the_library(documents, rows):
     from tokenizers import Tokenizer

@@ -33,13 +33,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
+def _keyed(messages: DataFrame) -> DataFrame:
+    """The messages with ``tree_id`` inside a struct, which joins where it is null, too."""
+    return messages.withColumn("tree_id", F.struct("tree_id"))
+
+
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """Every message of every root-to-leaf path: ``(tree_id, leaf_id, message_id, depth)``.
 
     ``messages`` has tree_id, message_id (unique within the tree) and parent_id.  A message without
     a parent, or whose parent is missing, is a root.  Messages that answer each other in a circle
-    have no root and are on no path.  The number of joins grows with the logarithm of the depth.
+    have no root and are on no path.  Messages with a null tree_id make one tree.  The number of joins
+    grows with the logarithm of the depth.
     """
+    return _paths(_keyed(messages)).withColumn("tree_id", F.col("tree_id.tree_id"))
+
+
+def _paths(messages: DataFrame) -> DataFrame:
     nodes = messages.select("tree_id", "message_id", "parent_id")
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     hop = write_scratch(
@@ -76,9 +86,10 @@ def format_reply_trees(messages: DataFrame, branches: int | None = None) -> Data
     Branches are ranked by the mean score of their messages (null: 0), ties by leaf id; ``branches``
     keeps that many of each tree, all by default.  Null roles and texts are empty.  Returns tree_id,
     leaf_id, branch_rank, formatted, and ``loss``: the assistant texts' spans in ``formatted`` as
-    structs (start, end) in code points, end exclusive.
+    structs (start, end) in code points, end exclusive.  Messages with a null tree_id make one tree.
     """
-    paths = root_to_leaf_paths(messages)
+    messages = _keyed(messages)
+    paths = _paths(messages)
     content = messages.select(
         "tree_id", "message_id", F.coalesce("score", F.lit(0)).cast("double").alias("score"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -99,7 +110,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = None) -> Data
         Window.partitionBy("tree_id").orderBy(F.col("score").desc(), "leaf_id")))
     if branches is not None:
         ranked = ranked.filter(F.col("branch_rank") <= branches)
-    return ranked.select("tree_id", "leaf_id", "branch_rank",
+    return ranked.select("tree_id.tree_id", "leaf_id", "branch_rank",
                          F.array_join("turns.turn", "").alias("formatted"), "loss")
 
 
@@ -107,7 +118,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """Write linear conversations (conv_id, turn, role, text) as transcripts, each a tree of one branch.
 
     Turns follow one another by ``turn``, then role and text; rows without a turn come last.  Repeated
-    rows are turns of their own.
+    rows are turns of their own.  Rows with a null conv_id make one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     messages = conversations.select(

@@ -181,6 +181,14 @@ def test_reply_trees_give_ranked_branches(spark):
     assert reply_trees.format_reply_trees(frame, branches=1).count() == 1
 
 
+def test_turns_without_a_conversation_id_make_one_transcript(spark):
+    # Chat turns made up for the test.
+    turns = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (5, 0, "user", "c")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = reply_trees.read_transcripts(reply_trees.format_conversations(frame)).collect()
+    assert {r.tree_id: [t.text for t in r.turns] for r in got} == {None: ["a", "b"], 5: ["c"]}
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.net/en/x?q", "http://example.net/de/", "http://x.com/casino-win", "ftp://x.com/casinos",
             "http://example.com/de", None, "casino", "http://b.org/fr/y#z"]

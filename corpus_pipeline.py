@@ -40,7 +40,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def blank_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials that a single source has replaced by a mark."""
+    """All documents, with credentials replaced by a mark unless many sources share them."""
     return blank_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
 
 

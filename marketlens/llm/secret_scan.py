@@ -2,8 +2,8 @@
 
 Every text is searched for assigned passwords and tokens, access key ids, long
 hexadecimal strings and other long mixed strings.  Their values are counted over the
-whole corpus by distinct repository and owner.  A value that several owners carry was
-copied from an example; one that a single owner has looks like a live credential.
+whole corpus by distinct repository and owner, copies of one text as one.  A value that
+many owners carry was copied from an example; any other looks like a live credential.
 The first three kinds are always reported, mixed strings only when they look live.
 
 Everything runs as Spark expressions.
@@ -29,8 +29,8 @@ KINDS = {
 BASE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED_CHARS = 12
 BLANK = "[credential]"
-#: A value found with more owners than this is a copied example.
-LIVE_OWNERS = 1
+#: A value found with at least so many owners is a copied example.
+COPIED_OWNERS = 10
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -79,7 +79,8 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
     ``documents`` has ``doc_id`` and ``text``; ``repository`` and ``owner`` are expressions over its
     columns (null counts as one repository or owner of its own).  Returns one row for each input
     row: doc_id and ``spans``, an array of structs (start, kind_no, end, n_repositories, n_owners)
-    with code point positions, end exclusive.  Null and empty texts have no spans.
+    with code point positions, end exclusive.  A text that several owners have counts for the first of
+    them only.  Null and empty texts have no spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.select(
@@ -87,12 +88,15 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
         F.coalesce(owner, F.lit("")).alias("owner"), text.alias("text"), _candidates(text).alias("base"))
     found = found.select(
         F.monotonically_increasing_id().alias("row_id"), "doc_id", "repository", "owner",
+        F.xxhash64("text").alias("text_id"),
         F.transform(F.concat("base", _mixed_strings(F.col("text"), F.col("base"))), lambda s: F.struct(
             s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end"),
             F.xxhash64(s["value"]).alias("value"))).alias("spans"))
     found = write_scratch(found, "secret-candidates")
-    each = found.select("row_id", "doc_id", "repository", "owner", F.explode("spans").alias("span"))
-    shared = (each.select(F.col("span.value").alias("value"), "repository", "owner").distinct()
+    each = found.select("row_id", "doc_id", "repository", "owner", "text_id", F.explode("spans").alias("span"))
+    texts = (each.groupBy(F.col("span.value").alias("value"), "text_id")
+             .agg(F.min(F.struct("owner", "repository")).alias("first")))
+    shared = (texts.select("value", "first.*").distinct()
               .groupBy("value").agg(F.countDistinct("repository").alias("n_repositories"),
                                     F.countDistinct("owner").alias("n_owners")))
     counted = (each.withColumn("value", F.col("span.value")).join(shared, "value")
@@ -106,10 +110,10 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
 def blank_secrets(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """The documents with live-looking credentials in ``text`` replaced by ``BLANK``; all else stays.
 
-    Takes what :func:`scan_secrets` takes.  Spans found with one owner only are blanked, copied examples stay.
+    Takes what :func:`scan_secrets` takes.  Copied examples stay.
     """
     live = (scan_secrets(documents, repository, owner)
-            .select("doc_id", F.filter("spans", lambda s: s["n_owners"] <= LIVE_OWNERS).alias("live_spans"))
+            .select("doc_id", F.filter("spans", lambda s: s["n_owners"] < COPIED_OWNERS).alias("live_spans"))
             .filter(F.size("live_spans") > 0).dropDuplicates(["doc_id"]))
 
     def add(state: Column, span: Column) -> Column:
@@ -131,14 +135,14 @@ def secret_report(scanned: DataFrame) -> DataFrame:
 
     Takes the result of :func:`scan_secrets`.  Adds to doc_id: n_assign, n_access, n_hex; base_sha256,
     the digest of the ``kind:start:end`` list of those kinds; ``spans``, the same list with live-looking
-    mixed strings; n_live and n_copied, the reported spans of one owner and of several.
+    mixed strings; n_live and n_copied, the reported spans that look live and the copied examples.
     """
     base_count = len(BASE_KINDS)
     base = F.filter("spans", lambda s: s["kind_no"] < base_count)
-    reported = F.filter("spans", lambda s: (s["kind_no"] < base_count) | (s["n_owners"] <= LIVE_OWNERS))
+    reported = F.filter("spans", lambda s: (s["kind_no"] < base_count) | (s["n_owners"] < COPIED_OWNERS))
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(BASE_KINDS)]
-    live = F.size(F.filter(reported, lambda s: s["n_owners"] <= LIVE_OWNERS)).cast("long")
+    live = F.size(F.filter(reported, lambda s: s["n_owners"] < COPIED_OWNERS)).cast("long")
     return scanned.select(
         "doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
         _written(reported).alias("spans"), live.alias("n_live"),

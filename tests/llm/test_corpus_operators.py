@@ -157,6 +157,7 @@ def test_secrets_are_placed_and_judged_by_owner(spark):
     copied, own = "Ab3" * 8, "Zx9" * 8
     texts = [(1, f"é🎉 password = \"{'q1' * 8}\" token:short", "o1"), (2, f"{copied} AKIA{'A1' * 8}", "o1"),
              (3, copied, "o2"), (4, f"{own} {'0f' * 9}", "o3"), (5, None, None)]
+    texts += [(10 + k, f"{copied} {k}", f"p{k}") for k in range(8)]
     frame = spark.createDataFrame(texts, "doc_id long, text string, owner string")
     got = {r.doc_id: r for r in secret_scan.secret_report(
         secret_scan.scan_secrets(frame, F.col("owner"), F.col("owner"))).collect()}
@@ -167,6 +168,15 @@ def test_secrets_are_placed_and_judged_by_owner(spark):
     assert blanked[4] == "[credential] [credential]" and blanked[3] == copied and blanked[5] is None
 
 
+def test_secrets_in_few_sources_or_in_copies_of_one_text_are_live(spark):
+    # Credentials made up for the test.
+    twice, spread = "Kq7" * 8, "Vw5" * 8
+    texts = [(1, f"one {twice}", "o1"), (2, f"two {twice}", "o2")] + [(10 + k, spread, f"p{k}") for k in range(12)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, owner string")
+    blanked = {r.doc_id: r.text for r in secret_scan.blank_secrets(frame, F.col("owner"), F.col("owner")).collect()}
+    assert blanked == {1: "one [credential]", 2: "two [credential]", **{10 + k: "[credential]" for k in range(12)}}
+
+
 def test_reply_trees_give_ranked_branches(spark):
     # Chat turns made up for the test.
     messages = [("t", 1, None, "user", "hi </s>", 0.0), ("t", 2, 1, "assistant", "a\\<|end|>", 1.0),

@@ -82,6 +82,11 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
     with code point positions, end exclusive.  A text that several owners have counts for the first of
     them only.  Null and empty texts have no spans.
     """
+    return _scanned(documents, repository, owner).drop("text_id")
+
+
+def _scanned(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """The result of :func:`scan_secrets` with ``text_id``, a hash of the text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.select(
         "doc_id", F.coalesce(repository, F.lit("")).alias("repository"),
@@ -100,9 +105,9 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
               .groupBy("value").agg(F.countDistinct("repository").alias("n_repositories"),
                                     F.countDistinct("owner").alias("n_owners")))
     counted = (each.withColumn("value", F.col("span.value")).join(shared, "value")
-               .groupBy("row_id", "doc_id").agg(F.sort_array(F.collect_list(F.struct(
+               .groupBy("row_id", "doc_id", "text_id").agg(F.sort_array(F.collect_list(F.struct(
                    "span.start", "span.kind_no", "span.end", "n_repositories", "n_owners"))).alias("spans")))
-    without = found.filter(F.size("spans") == 0).select("row_id", "doc_id", F.array().cast(
+    without = found.filter(F.size("spans") == 0).select("row_id", "doc_id", "text_id", F.array().cast(
         counted.schema["spans"].dataType).alias("spans"))
     return counted.unionByName(without).drop("row_id")
 
@@ -111,10 +116,12 @@ def blank_secrets(documents: DataFrame, repository: Column, owner: Column) -> Da
     """The documents with live-looking credentials in ``text`` replaced by ``BLANK``; all else stays.
 
     Takes what :func:`scan_secrets` takes.  Copied examples stay.
+    Every row is blanked by the spans of its own text, whatever its doc_id.
     """
-    live = (scan_secrets(documents, repository, owner)
-            .select("doc_id", F.filter("spans", lambda s: s["n_owners"] < COPIED_OWNERS).alias("live_spans"))
-            .filter(F.size("live_spans") > 0).dropDuplicates(["doc_id"]))
+    keys = {"doc_key": F.xxhash64("doc_id"), "text_id": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))}
+    live = (_scanned(documents, repository, owner)
+            .select(keys["doc_key"].alias("doc_key"), "text_id", F.filter("spans", lambda s: s["n_owners"] < COPIED_OWNERS).alias("live_spans"))
+            .filter(F.size("live_spans") > 0).dropDuplicates([*keys]))
 
     def add(state: Column, span: Column) -> Column:
         start = F.greatest(state["at"], span["start"])
@@ -125,7 +132,7 @@ def blank_secrets(documents: DataFrame, repository: Column, owner: Column) -> Da
 
     blanked = F.aggregate("live_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
                           lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = documents.join(live, "doc_id", "left")
+    joined = documents.withColumns(keys).join(live, [*keys], "left")
     return joined.select(*[F.when(F.col("live_spans").isNull(), F.col("text")).otherwise(blanked).alias("text")
                            if name == "text" else F.col(name) for name in documents.columns])
 

@@ -177,6 +177,16 @@ def test_secrets_in_few_sources_or_in_copies_of_one_text_are_live(spark):
     assert blanked == {1: "one [credential]", 2: "two [credential]", **{10 + k: "[credential]" for k in range(12)}}
 
 
+def test_secrets_are_blanked_in_rows_without_an_id_of_their_own(spark):
+    # Credentials made up for the test.
+    first, second = "Kq7" * 8, "Vw5" * 8
+    texts = [(None, f"a {first}", "o1"), (1, f"b {first}", "o1"), (1, f"longer {second}", "o1"), (1, "none", "o1")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, owner string")
+    blanked = secret_scan.blank_secrets(frame, F.col("owner"), F.col("owner"))
+    assert blanked.columns == frame.columns
+    assert sorted(r.text for r in blanked.collect()) == ["a [credential]", "b [credential]", "longer [credential]", "none"]
+
+
 def test_reply_trees_give_ranked_branches(spark):
     # Chat turns made up for the test.
     messages = [("t", 1, None, "user", "hi </s>", 0.0), ("t", 2, 1, "assistant", "a\\<|end|>", 1.0),

@@ -8,15 +8,24 @@ explicit JSON null (``is_variant_null``), which typed ``from_json`` loses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_body(body: Column | str) -> Column:
-    """The whole text as one JSON value; null when anything follows the value."""
+    """The whole text as one JSON value; null when anything follows the value.
+
+    An object may repeat a key, the last value counts; the session is set to allow that.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     col = F.col(body) if isinstance(body, str) else body
-    # The parser stops after a first complete value, so the text is read as a member instead.
-    return member(F.try_parse_json(F.concat(F.lit('[{"b":'), col, F.lit("}]"))), "$[0].b")
+    # The parser stops after a first complete value.  So the text is read as the first of two
+    # elements; the second is the text's own hash, which no text can bring along.
+    mark = F.xxhash64(col)
+    parsed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(value(parsed, "$[1]", "bigint") == mark, member(parsed, "$[0]"))
 
 
 def unreadable(body: Column | str) -> Column:

@@ -1,17 +1,19 @@
 """Sinks: day-partitioned keyed tables, CSV reports and text payload tables.
 
-Keyed tables are Parquet folders partitioned by ``day``.  A load rewrites
-only the day partitions its batch touches (dynamic partition overwrite) and
-leaves every other day as it was.  The merged rows are checkpointed to the
+Keyed tables are Parquet folders partitioned by ``day``; tables whose rows are replaced
+are also split by a hash of the key.  A load rewrites only the parts of days that its
+batch touches (dynamic partition overwrite) and leaves everything else as it was.  The merged rows are checkpointed to the
 shared checkpoint folder before the overwrite, so the write never reads the
 files it replaces and a lost executor cannot leave a half-merged partition.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,11 @@ from marketlens.operators.merge import anti_join, first_per_key, last_per_key, u
 from marketlens.session import path_exists
 
 
+#: Parts that each day of an upserted table is split into.  Stored tables depend on this number.
+KEY_PARTS = 8
+_PART = "key_part"
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored table with its declared columns; None before the first load.
 
@@ -34,26 +41,36 @@ def _touched_days(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
+def _touched_parts(batch: DataFrame, partition_col: str) -> Column:
+    """Condition for the stored parts that can hold keys of the batch; it prunes partitions."""
+    days = defaultdict(list)
+    # Days times parts: bounded by the calendar, not by the data.
+    for day, part in batch.select(partition_col, _PART).distinct().collect():
+        days[part].append(day)
+    return reduce(lambda a, b: a | b, [(F.col(_PART) == part) & F.col(partition_col).isin(of_part)
+                                       for part, of_part in days.items()], F.lit(False))
+
+
 def merge_last_wins_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                          order_cols: Sequence[str], columns: Sequence[str],
                          partition_col: str = "day") -> int:
     """Upsert ``batch`` into the table at ``path``; returns the number of rows written.
 
-    Only partitions of days present in the batch are read and rewritten.
+    Only the parts of days that can hold a key of the batch are read and rewritten.
     """
-    winners = last_per_key(batch, keys, order_cols).select(*columns).checkpoint(eager=True)
-    days = _touched_days(winners, partition_col)
-    if not days:
+    part = F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)).cast("int")
+    winners = last_per_key(batch, keys, order_cols).select(*columns, part.alias(_PART)).checkpoint(eager=True)
+    if winners.isEmpty():
         return 0
     stored = read_stored(spark, path, winners.schema)
     if stored is None:
         merged = winners
     else:
-        touched = stored.filter(F.col(partition_col).isin(days))
+        touched = stored.filter(_touched_parts(winners, partition_col))
         merged = upsert_last_wins(touched, winners.withColumn("_order", F.lit(0)), keys, ["_order"])
     merged = merged.checkpoint(eager=True)
-    (_spread(merged, partition_col, keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    (_spread(merged, partition_col, [_PART, *keys]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col, _PART).parquet(path))
     return merged.count()
 
 

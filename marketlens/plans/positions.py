@@ -10,6 +10,8 @@ category label, and the first landing of each seller, category and day wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from marketlens.functions import text as tx
 from marketlens.functions.time import moscow_day
 from marketlens.operators.merge import first_per_key
 from marketlens.operators.sequence import has_bad, prefix_before_first
-from marketlens.sources.html_pages import decode_leaderboards
+from marketlens.sources.html_pages import LEADERBOARD_ROW_CLASSES, decode_leaderboards
 from marketlens.sources.landed import read_table
 
 KEY = ["account_id", "seller", "day", "category"]
@@ -27,16 +29,17 @@ PARSED_FIELDS = ["position", "seller_text", "share", "revenue", "speed"]
 DROP_REST_OF_PAGE, DROP_ROW = "page", "row"
 
 
-def decoded_pages(pages: DataFrame) -> DataFrame:
-    return decode_leaderboards(pages)
-
-
 PAGE_COLUMNS = ["account_id", "captured_at", "seq", "parent_id", "leaf_id", "html"]
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decoded_pages(read_table(spark, tables_dir, "leaderboard_pages"))
+
+
+def decoded_pages(raw: DataFrame, row_classes: Sequence[str] = LEADERBOARD_ROW_CLASSES) -> DataFrame:
+    """Pages with the cells of their data rows, the ``tr`` elements with all of ``row_classes``."""
     # Columns are pruned before decoding: the scan cannot see through the decoder.
-    return decoded_pages(read_table(spark, tables_dir, "leaderboard_pages").select(*PAGE_COLUMNS))
+    return decode_leaderboards(raw.select(*PAGE_COLUMNS), row_classes=row_classes)
 
 
 def exploded_rows(pages: DataFrame) -> DataFrame:
@@ -297,18 +300,29 @@ def seller_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_positions_load(spark: SparkSession, tables_dir: str, table_path: str,
                        rejects_path: str | None = None, failed_pages_path: str | None = None,
-                       bad_rows_path: str | None = None, on_error: str = DROP_REST_OF_PAGE) -> int:
-    """Insert unseen keys of the landed leaderboards into positions at ``table_path``.
-
-    A bad row drops the rest of its page, or only itself if ``on_error`` is ``"row"``.
+                       bad_rows_path: str | None = None, on_error: str = DROP_REST_OF_PAGE,
+                       row_classes: Sequence[str] = LEADERBOARD_ROW_CLASSES) -> int:
+    """:func:`load_leaderboards` for the landed pages and fixed tables of ``tables_dir``."""
+    return load_leaderboards(
+        read_table(spark, tables_dir, "leaderboard_pages"), read_table(spark, tables_dir, "seller_aliases"),
+        read_table(spark, tables_dir, "category_labels"), table_path, rejects_path, failed_pages_path, bad_rows_path,
+        on_error, row_classes)
+
+
+def load_leaderboards(raw: DataFrame, aliases: DataFrame, labels: DataFrame, table_path: str,
+                      rejects_path: str | None = None, failed_pages_path: str | None = None,
+                      bad_rows_path: str | None = None, on_error: str = DROP_REST_OF_PAGE,
+                      row_classes: Sequence[str] = LEADERBOARD_ROW_CLASSES) -> int:
+    """Insert unseen keys of leaderboard pages into positions at ``table_path``.
+
+    ``row_classes`` are the classes that mark a page's data rows.  A bad row drops the rest of its page, or only itself if ``on_error`` is ``"row"``.
     Rows of unlabelled categories go to ``rejects_path``, the pages with a bad row
     to ``failed_pages_path`` and the bad rows to ``bad_rows_path``.  Stored rows never change.
     Returns the number of rows appended.
     """
     from marketlens.operators.sinks import append_first_wins_into
-    pages = _pages(spark, tables_dir)
-    rows = position_rows(pages, read_table(spark, tables_dir, "seller_aliases"),
-                         read_table(spark, tables_dir, "category_labels"), on_error)
+    pages = decoded_pages(raw, row_classes)
+    rows = position_rows(pages, aliases, labels, on_error)
     if bad_rows_path:
         bad_rows(pages).write.mode("overwrite").parquet(bad_rows_path)
     if rejects_path:
@@ -317,4 +331,4 @@ def run_positions_load(spark: SparkSession, tables_dir: str, table_path: str,
         (page_rows(pages).filter("failed").select("account_id", "seq", "leaf_id")
          .dropDuplicates(["seq"]).write.mode("overwrite").parquet(failed_pages_path))
     batch = rows.filter(F.col("category").isNotNull()).select(*COLUMNS, "seq", "row_no")
-    return append_first_wins_into(spark, table_path, batch, KEY, ["seq", "row_no"], COLUMNS)
+    return append_first_wins_into(raw.sparkSession, table_path, batch, KEY, ["seq", "row_no"], COLUMNS)

@@ -11,7 +11,7 @@ re-post payloads carry the before prices unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +51,29 @@ def expected_pages(pages: DataFrame) -> DataFrame:
                      J.value(J.parse_body("body"), "$.total", "bigint").alias("total")))
     total = F.min_by("total", "seq")
     return page1.groupBy("run_id", "snapshot").agg(
-        F.when(total.isNotNull(),
-               F.greatest(F.lit(1).cast("bigint"), F.ceil(total / F.lit(PAGE_SIZE)).cast("bigint")))
-        .alias("expected"))
+        F.when(total.isNotNull(), _page_count(total)).alias("expected"))
+
+
+def _page_count(total: Column) -> Column:
+    return F.greatest(F.lit(1).cast("bigint"), F.ceil(total / F.lit(PAGE_SIZE)).cast("bigint"))
+
+
+def _item_fields(i: Column) -> list[Column]:
+    return [J.value(i, "$.offer_id", "string").alias("offer_id"),
+            J.value(i, "$.product_id", "bigint").alias("product_id"),
+            J.value(i, "$.price.price", "decimal(18,2)").alias("price"),
+            J.value(i, "$.price.min_price", "decimal(18,2)").alias("min_price")]
+
+
+def first_landings(pages: DataFrame) -> DataFrame:
+    """The first status-200 landing of each page with its total and parsed items (null if unreadable).
+
+    A body is parsed once, where it is read, and only what the check needs of it is shuffled.
+    """
+    parsed = _ok(pages).select("account_id", *PAGE_KEY, "seq", J.parse_body("body").alias("_body"))
+    landing = F.struct("account_id", "seq", J.value(F.col("_body"), "$.total", "bigint").alias("total"), F.transform(
+        J.json_array(F.col("_body"), "$.items"), lambda i: F.struct(*_item_fields(i))).alias("items"))
+    return parsed.groupBy(*PAGE_KEY).agg(F.min_by(landing, "seq").alias("_first")).select(*PAGE_KEY, "_first.*")
 
 
 def landed_items(pages: DataFrame) -> DataFrame:
@@ -68,10 +88,7 @@ def landed_items(pages: DataFrame) -> DataFrame:
     i = F.col("_i")
     return exploded.select(
         "account_id", *PAGE_KEY, "seq", F.col("item_no").cast("int").alias("item_no"),
-        J.value(i, "$.offer_id", "string").alias("offer_id"),
-        J.value(i, "$.product_id", "bigint").alias("product_id"),
-        J.value(i, "$.price.price", "decimal(18,2)").alias("price"),
-        J.value(i, "$.price.min_price", "decimal(18,2)").alias("min_price"))
+        *_item_fields(i))
 
 
 def _collapse_copies(items: DataFrame) -> DataFrame:
@@ -101,8 +118,11 @@ def unparsable_pages(pages: DataFrame) -> DataFrame:
 
 def snapshot_items(pages: DataFrame) -> DataFrame:
     """Items of each snapshot's pages 1 to the number that its total calls for."""
-    return (page_items(pages).join(expected_pages(pages), ["run_id", "snapshot"])
-            .filter(F.col("page_no").between(F.lit(1), F.col("expected"))).drop("expected"))
+    total = F.max(F.when(F.col("page_no") == 1, F.col("total"))).over(Window.partitionBy("run_id", "snapshot"))
+    return (first_landings(pages).withColumn("_total", total)
+            .filter(F.col("page_no").between(F.lit(1), _page_count(F.col("_total"))) & F.col("_total").isNotNull())
+            .select("account_id", *PAGE_KEY, F.posexplode("items").alias("item_no", "_i"))
+            .select("account_id", *PAGE_KEY, "item_no", *[f"_i.{c}" for c in ITEM_COLUMNS]))
 
 
 def reconcile(items: DataFrame) -> DataFrame:

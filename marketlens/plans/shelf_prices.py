@@ -2,7 +2,7 @@
 
 Listing pages are decoded into offer rows, one page per row.  An offer
 whose price node is missing, whose price has no digits, or whose seller
-price is 0 ends its page.  Offers without a seller SKU are quarantined.  The
+price is 0 ends its page, unless the load is told to drop only that offer.  Offers without a seller SKU are quarantined.  The
 last landing of each seller SKU and day wins.
 """
 
@@ -16,6 +16,7 @@ from marketlens.functions import text as tx
 from marketlens.functions.money import cofinancing_rate as cofinancing_expr
 from marketlens.functions.time import moscow_day
 from marketlens.operators.merge import last_per_key
+from marketlens.plans.positions import DROP_REST_OF_PAGE, DROP_ROW
 from marketlens.sources.html_pages import OFFER_MARKUP, OfferMarkup, decode_offer_pages
 from marketlens.sources.landed import read_table
 
@@ -57,19 +58,26 @@ def page_offers(pages: DataFrame) -> DataFrame:
         (F.col("_first_bad") > 0).alias("failed"))
 
 
-def kept_offers(pages: DataFrame, link_marker: str = tx.PRODUCT_LINK_MARKER) -> DataFrame:
-    """Offers before the first bad one of each page, one row per offer, with the day.
+def kept_offers(pages: DataFrame, link_marker: str = tx.PRODUCT_LINK_MARKER,
+                on_error: str = DROP_REST_OF_PAGE) -> DataFrame:
+    """Offers before the first bad one of each page, or all good ones, one row per offer, with the day.
 
     The product link is the offer's first link that contains ``link_marker``.
 
     Copies of a landing are not collapsed: they share ``seq`` and offer order,
     so they cannot change a last-wins result.
     """
-    offers = (page_offers(pages)
-              .select("account_id", "seq", "captured_at", "kept_count",
-                      F.posexplode("rows").alias("_pos", "_r"))
-              .filter(F.col("_pos") < F.col("kept_count")))
+    if on_error not in (DROP_REST_OF_PAGE, DROP_ROW):
+        raise ValueError(f"on_error must be {DROP_REST_OF_PAGE!r} or {DROP_ROW!r}, not {on_error!r}")
     r = F.col("_r")
+    if on_error == DROP_ROW:
+        offers = (pages.select("account_id", "seq", "captured_at", F.explode("rows").alias("_r"))
+                  .filter(~is_bad_offer(r)))
+    else:
+        offers = (page_offers(pages)
+                  .select("account_id", "seq", "captured_at", "kept_count",
+                          F.posexplode("rows").alias("_pos", "_r"))
+                  .filter(F.col("_pos") < F.col("kept_count")))
     my_price = tx.clean_price(r["price_text"])
     shelf = tx.clean_price(r["showcase_text"])
     return offers.select(
@@ -88,8 +96,18 @@ def latest_shelf_prices(pages: DataFrame) -> DataFrame:
         .select(*COLUMNS)
 
 
-def offers_without_sku(pages: DataFrame) -> DataFrame:
-    return kept_offers(pages).filter(F.col("sku_seller").isNull()).select(
+def bad_offers(pages: DataFrame) -> DataFrame:
+    """Every bad offer with its page, row number and the first thing wrong with it."""
+    my_price, shelf = tx.clean_price("price_text"), tx.clean_price("showcase_text")
+    reason = (F.when(F.col("price_text").isNull(), "missing_price").when(F.col("showcase_text").isNull(), "missing_shelf_price")
+              .when(my_price.isNull(), "unreadable_price").when(shelf.isNull(), "unreadable_shelf_price")
+              .when(my_price == 0, "zero_price"))
+    return (exploded_offers(pages).select("account_id", "seq", "row_no", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
+def offers_without_sku(pages: DataFrame, on_error: str = DROP_REST_OF_PAGE) -> DataFrame:
+    return kept_offers(pages, on_error=on_error).filter(F.col("sku_seller").isNull()).select(
         "account_id", "seq", "row_no", F.lit("missing_sku_seller").alias("reason")
     ).dropDuplicates(["seq", "row_no"])
 
@@ -190,19 +208,22 @@ def shelf_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_shelf_prices_load(spark: SparkSession, tables_dir: str, table_path: str,
                           worklist_path: str | None = None, summary_path: str | None = None,
-                          rejects_path: str | None = None) -> int:
+                          rejects_path: str | None = None, bad_offers_path: str | None = None,
+                          on_error: str = DROP_REST_OF_PAGE) -> int:
     """:func:`load_offer_pages` for the landed listing pages of ``tables_dir``."""
-    return load_offer_pages(read_table(spark, tables_dir, "offer_pages"), table_path,
-                            worklist_path, summary_path, rejects_path)
+    return load_offer_pages(read_table(spark, tables_dir, "offer_pages"), table_path, worklist_path, summary_path,
+                            rejects_path, bad_offers_path=bad_offers_path, on_error=on_error)
 
 
 def load_offer_pages(raw: DataFrame, table_path: str, worklist_path: str | None = None,
                      summary_path: str | None = None, rejects_path: str | None = None,
-                     markup: OfferMarkup = OFFER_MARKUP, link_marker: str = tx.PRODUCT_LINK_MARKER) -> int:
+                     markup: OfferMarkup = OFFER_MARKUP, link_marker: str = tx.PRODUCT_LINK_MARKER,
+                     bad_offers_path: str | None = None, on_error: str = DROP_REST_OF_PAGE) -> int:
     """Upsert listing pages into shelf_prices at ``table_path``, rewriting touched days.
 
-    Side outputs: the page worklist, the per-run summary and the offers
-    quarantined for a missing seller SKU.  ``markup`` and ``link_marker`` say how the pages
+    A bad offer drops the rest of its page, or only itself if ``on_error`` is ``"row"``.
+    Side outputs: the page worklist, the per-run summary, the offers quarantined for a missing
+    seller SKU and the bad offers.  ``markup`` and ``link_marker`` say how the pages
     mark their offers and product links.  Returns the rows in the rewritten days.
     """
     pages = decode_offer_pages(raw, markup=markup)
@@ -211,14 +232,16 @@ def load_offer_pages(raw: DataFrame, table_path: str, worklist_path: str | None
     if summary_path:
         run_summary(pages).write.mode("overwrite").parquet(summary_path)
     if rejects_path:
-        offers_without_sku(pages).write.mode("overwrite").parquet(rejects_path)
-    return store_shelf_prices(raw.sparkSession, pages, table_path, link_marker)
+        offers_without_sku(pages, on_error).write.mode("overwrite").parquet(rejects_path)
+    if bad_offers_path:
+        bad_offers(pages).write.mode("overwrite").parquet(bad_offers_path)
+    return store_shelf_prices(raw.sparkSession, pages, table_path, link_marker, on_error)
 
 
 def store_shelf_prices(spark: SparkSession, decoded_pages: DataFrame, table_path: str,
-                       link_marker: str = tx.PRODUCT_LINK_MARKER) -> int:
+                       link_marker: str = tx.PRODUCT_LINK_MARKER, on_error: str = DROP_REST_OF_PAGE) -> int:
     """Last-wins merge of decoded pages into the day-partitioned table at ``table_path``."""
     from marketlens.operators.sinks import merge_last_wins_into
-    offers = kept_offers(decoded_pages, link_marker).filter(F.col("sku_seller").isNotNull())
+    offers = kept_offers(decoded_pages, link_marker, on_error).filter(F.col("sku_seller").isNotNull())
     return merge_last_wins_into(spark, table_path, offers.select(*COLUMNS, "seq", "row_no"),
                                 KEY, ["seq", "row_no"], COLUMNS)

@@ -1,8 +1,7 @@
 """HTML page decoders that run inside Spark tasks.
 
-Each landed page is decoded by the task that reads it, with the standard
-library ``html.parser``; a page becomes one output row carrying an array of
-its table rows, so later per-page rules (such as "keep rows before the first
+Each landed page is decoded by the task that reads it, in one pass over its
+characters; a page becomes one output row carrying an array of its table rows, so later per-page rules (such as "keep rows before the first
 bad one") are array expressions that need no shuffle.  Number parsing and all
 other logic stay in Column expressions.
 """
@@ -10,8 +9,8 @@ other logic stay in Column expressions.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from marketlens.sources.html_tags import TagScanner
+
 # Tasks receive this module's decoders by value, so executors need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,18 +63,10 @@ def _attr(attrs, key):
     return None
 
 
-class _FastParser(HTMLParser):
-    """``HTMLParser`` without line and column tracking, which only serves error messages."""
-
-    def updatepos(self, i, j):
-        return j
-
-
-class _TableRows(_FastParser):
+class _TableRows(TagScanner):
     """Cells of ``tr`` elements carrying all of the given classes."""
 
     def __init__(self, row_classes: Sequence[str]):
-        super().__init__(convert_charrefs=True)
         self.row_classes = set(row_classes)
         self.rows: list[list[str]] = []
         self.in_row = False
@@ -142,7 +135,6 @@ class _TableRows(_FastParser):
             self.line_open = self.line_open or not data.isspace()
 
     def finish(self) -> list[list[str]]:
-        self.close()
         self._close_row()
         return self.rows
 
@@ -157,7 +149,7 @@ def table_rows(html: str | None, row_classes: Sequence[str] = LEADERBOARD_ROW_CL
     return parser.finish()
 
 
-class _OfferRows(_FastParser):
+class _OfferRows(TagScanner):
     """Offer rows with their tagged nodes and links, plus the first pagination block.
 
     Open elements are kept with what they collect, so tagged nodes may lie within one another
@@ -165,7 +157,6 @@ class _OfferRows(_FastParser):
     """
 
     def __init__(self, markup: OfferMarkup):
-        super().__init__(convert_charrefs=True)
         self.markup = markup
         self.fields = {markup.sku: "sku_text", markup.price: "price_text", markup.showcase: "showcase_text"}
         self.rows: list[dict] = []
@@ -173,27 +164,31 @@ class _OfferRows(_FastParser):
         self.pager_level: int | None = None
         # Open elements: the tag, and how many offers and texts were open around it.
         self.elements: list[tuple[str, int, int]] = []
+        self.levels: dict[str, list[int]] = defaultdict(list)
         self.offers: list[dict] = []
         self.texts: list[list[str]] = []
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` with all inside it, but never one around the current table or cell."""
+        if not self.levels[tag]:
+            return
+        level = self.levels[tag][-1]
         borders = ("table",) if tag in TABLE_ELEMENTS else ("table", "td", "th")
-        for level in range(len(self.elements) - 1, -1, -1):
-            name, offers, texts = self.elements[level]
-            if name == tag:
-                del self.elements[level:], self.offers[offers:], self.texts[texts:]
-                if self.pager_level is not None and self.pager_level >= level:
-                    self.pager_level = None
-                return
-            if name in borders:
-                return
+        if any(self.levels[border][-1:] > [level] for border in borders):
+            return
+        _, offers, texts = self.elements[level]
+        for name, _, _ in self.elements[level:]:
+            self.levels[name].pop()
+        del self.elements[level:], self.offers[offers:], self.texts[texts:]
+        if self.pager_level is not None and self.pager_level >= level:
+            self.pager_level = None
 
     def handle_starttag(self, tag, attrs):
         if tag in ("tr", "td", "th"):
             for sibling in ("tr",) if tag == "tr" else ("td", "th"):
                 self._close(sibling)
         if tag not in VOID_ELEMENTS:
+            self.levels[tag].append(len(self.elements))
             self.elements.append((tag, len(self.offers), len(self.texts)))
         if tag == "div" and self.pager_titles is None and self.markup.pager_class in _classes(attrs):
             self.pager_titles, self.pager_level = [], len(self.elements) - 1
@@ -232,7 +227,6 @@ class _OfferRows(_FastParser):
             text.append(data.strip())
 
     def finish(self):
-        self.close()
         for offer in self.rows:
             for field in self.fields.values():
                 if offer[field] is not None:

@@ -1,24 +1,27 @@
-"""Streams over landed tables, one ``foreachBatch`` merge per micro-batch.
+"""Streams over landed tables, with the same merges as the batch loads.
 
-Each job reads a landed table as a file stream and applies the same merge
-as its batch load to every micro-batch.  The stored table is the only state:
-a micro-batch replayed after a failure finds its keys already stored (first
-wins) or rewrites them with the same values (last wins), so progress in the
-checkpoint and rows in the table can never disagree.  Landings are expected
+The ledger is extended by every micro-batch.  The other jobs collect the changes of each
+micro-batch and fold them into the stored table every ``FOLD_EVERY`` batches and when they stop,
+so a small landing never waits for a rewrite of its days.  A micro-batch replayed after a failure
+finds its keys already stored (first wins) or gives the same values again (last wins), so progress
+in the checkpoint and rows in the table can never disagree.  Landings are expected
 in ``seq`` order across micro-batches, which is how they arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.text import PRODUCT_LINK_MARKER
+from marketlens.operators.changes import ChangeTable
+from marketlens.operators.merge import first_per_key, last_per_key
 from marketlens.plans import ads, positions, search, shelf_prices
 from marketlens.operators.sinks import append_first_wins_into, merge_last_wins_into, read_stored
 from marketlens.functions.time import moscow_day
 from marketlens.session import scratch_path
-from marketlens.sources.html_pages import decode_leaderboards, decode_offer_pages
+from marketlens.sources.html_pages import LEADERBOARD_ROW_CLASSES, OFFER_MARKUP, OfferMarkup, decode_offer_pages
 from marketlens.sources.landed import read_stream, read_table, table_path
 
 
@@ -34,6 +37,26 @@ def run_stream(spark: SparkSession, source_path: str, table: str,
     return query
 
 
+#: Micro-batches between two folds of the collected changes into the stored table.
+FOLD_EVERY = 20
+
+
+def run_folded_stream(spark: SparkSession, source_path: str, table: str, changes_of: Callable[[DataFrame], DataFrame],
+                      merge: Callable[[DataFrame], object], checkpoint_path: str,
+                      max_files_per_trigger: int | None = None):
+    """:func:`run_stream` that collects ``changes_of`` each micro-batch and hands them to ``merge`` at intervals."""
+    changes = ChangeTable(spark, f"{checkpoint_path.rstrip('/')}/changes")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes.append(changes_of(batch), batch_id)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            changes.fold(merge)
+
+    query = run_stream(spark, source_path, table, handle, checkpoint_path, max_files_per_trigger)
+    changes.fold(merge)
+    return query
+
+
 def _stored_or_empty(spark: SparkSession, path: str, columns, schema_of: DataFrame) -> DataFrame:
     schema = schema_of.select(*columns).schema
     stored = read_stored(spark, path, schema)
@@ -68,26 +91,25 @@ def ads_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 REJECT_COLUMNS = ["seq", "item_no", "account_id", "reason"]
 
 
-def search_batch_handler(table: str, rejects: str | None = None) -> Callable[[DataFrame, int], None]:
-    """Merge accepted items into ``table`` and add refused responses and items to ``rejects``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
+def run_search_funnel_stream(spark: SparkSession, source_path: str, table: str,
+                             checkpoint_path: str, max_files_per_trigger: int | None = None,
+                             rejects: str | None = None):
+    """Keep search_queries at ``table`` current, and with ``rejects`` a quarantine table, by landing day."""
+    order = ["seq", "item_no"]
+
+    def changes(batch: DataFrame) -> DataFrame:
         if rejects:
             days = batch.select("seq", moscow_day("captured_at").alias("day")).distinct()
             refused = search.item_rejects(batch).join(days, "seq")
             append_first_wins_into(batch.sparkSession, rejects, refused, ["day", "seq", "item_no"], ["reason"],
                                    [*REJECT_COLUMNS, "day"])
-        rows = search.accepted_items(batch).select(*search.COLUMNS, "seq", "item_no")
-        merge_last_wins_into(batch.sparkSession, table, rows, search.KEY, ["seq", "item_no"],
-                             search.COLUMNS)
-    return handle
+        return last_per_key(search.accepted_items(batch).select(*search.COLUMNS, *order), search.KEY, order)
 
+    def merge(rows: DataFrame) -> int:
+        return merge_last_wins_into(spark, table, rows, search.KEY, order, search.COLUMNS)
 
-def run_search_funnel_stream(spark: SparkSession, source_path: str, table: str,
-                             checkpoint_path: str, max_files_per_trigger: int | None = None,
-                             rejects: str | None = None):
-    """Keep search_queries at ``table`` current, and with ``rejects`` a quarantine table, by landing day."""
-    return run_stream(spark, source_path, "search_responses", search_batch_handler(table, rejects),
-                      checkpoint_path, max_files_per_trigger)
+    return run_folded_stream(spark, source_path, "search_responses", changes, merge, checkpoint_path,
+                             max_files_per_trigger)
 
 
 def search_rejects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,23 +131,24 @@ def search_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- leaderboard positions ----------------------------------------------------------------
 
-def positions_batch_handler(table: str, aliases: DataFrame, labels: DataFrame
-                            ) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = positions.position_rows(decode_leaderboards(batch), aliases, labels)
-        fresh = rows.filter(rows["category"].isNotNull()).select(*positions.COLUMNS, "seq", "row_no")
-        append_first_wins_into(batch.sparkSession, table, fresh, positions.KEY, ["seq", "row_no"],
-                               positions.COLUMNS)
-    return handle
-
-
 def run_positions_stream(spark: SparkSession, source_path: str, tables_dir: str, table: str,
-                         checkpoint_path: str, max_files_per_trigger: int | None = None):
+                         checkpoint_path: str, max_files_per_trigger: int | None = None,
+                         row_classes: Sequence[str] = LEADERBOARD_ROW_CLASSES):
+    """Keep positions at ``table`` current; ``row_classes`` mark the data rows of the pages."""
     aliases = read_table(spark, tables_dir, "seller_aliases")
     labels = read_table(spark, tables_dir, "category_labels")
-    return run_stream(spark, source_path, "leaderboard_pages",
-                      positions_batch_handler(table, aliases, labels), checkpoint_path,
-                      max_files_per_trigger)
+    order = ["seq", "row_no"]
+
+    def changes(batch: DataFrame) -> DataFrame:
+        rows = positions.position_rows(positions.decoded_pages(batch, row_classes), aliases, labels)
+        return first_per_key(rows.filter(rows["category"].isNotNull()).select(*positions.COLUMNS, *order),
+                             positions.KEY, order)
+
+    def merge(rows: DataFrame) -> int:
+        return append_first_wins_into(spark, table, rows, positions.KEY, order, positions.COLUMNS)
+
+    return run_folded_stream(spark, source_path, "leaderboard_pages", changes, merge, checkpoint_path,
+                             max_files_per_trigger)
 
 
 def positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,16 +161,22 @@ def positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- shelf prices -------------------------------------------------------------------------
 
-def shelf_batch_handler(table: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        shelf_prices.store_shelf_prices(batch.sparkSession, decode_offer_pages(batch), table)
-    return handle
+def run_shelf_prices_stream(spark: SparkSession, source_path: str, table: str,
+                            checkpoint_path: str, max_files_per_trigger: int | None = None,
+                            markup: OfferMarkup = OFFER_MARKUP, link_marker: str = PRODUCT_LINK_MARKER):
+    """Keep shelf_prices at ``table`` current; ``markup`` and ``link_marker`` are those of the batch load."""
+    order = ["seq", "row_no"]
 
+    def changes(batch: DataFrame) -> DataFrame:
+        offers = shelf_prices.kept_offers(decode_offer_pages(batch, markup=markup), link_marker)
+        return last_per_key(offers.filter("sku_seller is not null").select(*shelf_prices.COLUMNS, *order),
+                            shelf_prices.KEY, order)
 
-def run_shelf_prices_stream(spark: SparkSession, source_path: str, table: str,
-                            checkpoint_path: str, max_files_per_trigger: int | None = None):
-    return run_stream(spark, source_path, "offer_pages", shelf_batch_handler(table),
-                      checkpoint_path, max_files_per_trigger)
+    def merge(rows: DataFrame) -> int:
+        return merge_last_wins_into(spark, table, rows, shelf_prices.KEY, order, shelf_prices.COLUMNS)
+
+    return run_folded_stream(spark, source_path, "offer_pages", changes, merge, checkpoint_path,
+                             max_files_per_trigger)
 
 
 def shelf_prices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

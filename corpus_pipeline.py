@@ -17,26 +17,39 @@ from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.quality_classifier import score_quality
 from marketlens.llm.secret_scan import blank_secrets
 from marketlens.llm.tokenizer_files import tokenizer_path
+from marketlens.operators.merge import first_per_key
 from marketlens.session import write_scratch
 from marketlens.sources.landed import table_path
 
 
+def _stored_ids(found: DataFrame) -> DataFrame:
+    """Distinct document ids as a stored table: Spark knows its size then, and need not shuffle texts to meet a short one."""
+    return write_scratch(found.select("doc_id").distinct(), "document-ids")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; those without an id cannot be followed and go."""
     scores = score_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.join(scores.filter("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(_stored_ids(scores.filter("predicted = 1")), "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose shingle sets overlap by 80 percent or more; repeated rows count once."""
-    kept = near_duplicate_groups(docs, threshold_percent=80).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group whose shingle sets overlap by 80 percent or more.
+
+    Of rows that share an id, the one whose columns sort first stays.
+    """
+    kept = _stored_ids(near_duplicate_groups(docs, threshold_percent=80).filter("kept"))
+    docs = docs.join(kept, "doc_id", "left_semi")
+    repeated = _stored_ids(docs.groupBy("doc_id").count().filter("count > 1"))
+    others = [c for c in docs.columns if c != "doc_id"]
+    return (docs.join(repeated, "doc_id", "left_anti")
+            .unionByName(first_per_key(docs.join(repeated, "doc_id", "left_semi"), ["doc_id"], others)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = benchmark_overlaps(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return docs.join(_stored_ids(leaks), "doc_id", "left_anti")
 
 
 def blank_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

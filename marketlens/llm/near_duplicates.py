@@ -13,7 +13,9 @@ the full shingle sets of the rest decide.
 Large buckets whose classes are still apart after that are searched in full.  Their
 sets are written as differences from a reference, the shingles that most of them
 have.  What two sets differ in follows from the sizes of their differences and the
-elements that these share, so few rows stand for a family of long, similar texts.
+elements that these share.  Two large differences must share many elements to make up for
+their size, so each set only looks for partners by its rarest ones: as many as are sure to
+hold one that a partner of a given size shares.
 
 Documents with equal sets are one class from the start: they never form pairs.
 """
@@ -26,7 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import smallest_reachable
@@ -260,30 +262,69 @@ def _links_within_families(differences: DataFrame, threshold_percent: int) -> Da
 
     Two sets reach the threshold if their ``excess`` adds up to no more than the weight of the elements
     that their differences share.  Where nothing need be shared, both also reach it with the set of least
-    excess, so links to that one do.  All others share an element, and those are counted.
+    excess, so links to that one do.  All others share an element, and :func:`_pairs_sharing` finds them.
     """
     weight = 100 + threshold_percent
     sets = differences.withColumn(
         "excess", F.size("difference") * weight - F.col("n_shingles") * (100 - threshold_percent))
     least = sets.groupBy("centre_id").agg(F.min(F.struct("excess", "class_id", "root")).alias("least"))
     linked = F.col("excess") + F.col("least.excess") <= 0
-    sets = sets.join(least, "centre_id").withColumn("linked", linked).withColumn(
-        "joined", F.col("linked") | (F.col("root") == F.col("least.root")))
+    sets = write_scratch(sets.join(least, "centre_id").withColumn("linked", linked).withColumn(
+        "joined", F.col("linked") | (F.col("root") == F.col("least.root"))), "family-sets")
     to_least = sets.filter(F.col("linked") & (F.col("class_id") != F.col("least.class_id"))).select(
         F.least("class_id", "least.class_id").alias("a"), F.greatest("class_id", "least.class_id").alias("b"))
 
     def side(name: str) -> DataFrame:
-        return sets.select("centre_id", F.explode("difference").alias("element"), *[
-            F.col(c).alias(f"{c}_{name}") for c in ("class_id", "set_id", "root", "joined", "excess")])
-
-    shared = (side("a").filter("not joined_a").join(side("b"), ["centre_id", "element"])
-              .filter("root_a != root_b and (joined_b or class_id_a < class_id_b)")
-              .groupBy("centre_id", "class_id_a", "set_id_a", "class_id_b", "set_id_b",
-                       (F.col("excess_a") + F.col("excess_b")).alias("excess")).count()
-              .filter(F.col("count") * 2 * weight >= F.col("excess")))
+        return sets.select(*[F.col(c).alias(f"{c}_{name}") for c in ("centre_id", "class_id", "set_id", "excess", "difference")])
+
+    pairs = write_scratch(_pairs_sharing(sets, 2 * weight), "family-pairs")
+    n_shared = F.size(F.array_intersect("difference_a", "difference_b"))
+    shared = (pairs.join(side("a"), ["centre_id_a", "class_id_a", "set_id_a"])
+              .join(side("b").withColumnRenamed("centre_id_b", "centre_id_a"), ["centre_id_a", "class_id_b", "set_id_b"])
+              .filter(n_shared * 2 * weight >= F.col("excess_a") + F.col("excess_b")))
     return to_least.union(shared.select(F.least("class_id_a", "class_id_b"), F.greatest("class_id_a", "class_id_b")))
 
 
+def _pairs_sharing(sets: DataFrame, gain: int) -> DataFrame:
+    """Pairs of sets in different groups that may share enough elements, each of which gains ``gain``.
+
+    Sets are filed by the level of their excess.  With partners of a level, a set must share at least
+    so many elements as the lowest excess there calls for.  Of the elements that it has in common with
+    any other set, rarest first, all but the last so many less one are sure to hold the rarest shared one.
+    """
+    key = ["centre_id", "class_id", "set_id"]
+    level = F.floor(F.log2((F.col("excess") - F.col("least.excess")) / gain + 1)) * 2 + F.col("joined").cast("int")
+    sets = sets.select(*key, "root", "joined", "excess", level.alias("level"), "difference")
+    lowest = (sets.groupBy("centre_id", "level").agg(F.min("excess").alias("lowest"))
+              .groupBy("centre_id").agg(F.collect_list(F.struct("level", "lowest")).alias("levels")))
+    holders = F.count("*").over(Window.partitionBy("centre_id", "element"))
+    common = (sets.repartition("class_id").select(*key, F.explode("difference").alias("element"))
+              .withColumn("holders", holders).filter("holders > 1")
+              .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("common")))
+
+    def rarest(partner: Column) -> Column:
+        needed = F.greatest(F.lit(1), F.ceil((F.col("excess") + partner["lowest"]) / gain))
+        return F.greatest(F.lit(0), F.size("common") - needed + 1).cast("int")
+
+    partners = F.filter("levels", lambda x: (rarest(x) > 0) & ~(F.col("joined") & (x["level"] % 2 == 1)))
+    filed = write_scratch(
+        sets.drop("difference").join(common, key).join(lowest, "centre_id")
+        .select(*key, "root", "joined", "level", F.explode(F.transform(partners, lambda x: F.struct(
+            x["level"].alias("level"), F.slice("common.element", 1, rarest(x)).alias("elements")))).alias("partner"))
+        .select(*key, "root", "joined", "level", F.col("partner.level").alias("other"),
+                F.explode("partner.elements").alias("element")), "family-elements")
+
+    def side(name: str, level: str, other: str) -> DataFrame:
+        return filed.select(F.col("centre_id").alias("centre_id_a"), "element", F.col("level").alias(level),
+                            F.col("other").alias(other),
+                            *[F.col(c).alias(f"{c}_{name}") for c in ("class_id", "set_id", "root", "joined")])
+
+    return (side("a", "level", "other").filter("not joined_a")
+            .join(side("b", "other", "level"), ["centre_id_a", "element", "level", "other"])
+            .filter("root_a != root_b and (joined_b or class_id_a < class_id_b)")
+            .select("centre_id_a", "class_id_a", "set_id_a", "class_id_b", "set_id_b").distinct())
+
+
 def near_duplicate_links(classes: DataFrame, texts: DataFrame, threshold_percent: int) -> DataFrame:
     """Links (a, b) that join every group of near-duplicate classes, confirmed on full shingle sets.
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 SHINGLE_WORDS = 5
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

@@ -24,8 +24,9 @@ from marketlens.llm.word_arrays import (PUNCTUATION, sequence_hashes, split_word
 from marketlens.session import write_scratch
 from marketlens.sources.landed import table_path
 
-#: Places of the words that each mask reads, out of SPAN.
-MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 8, 9), (0, 1, 4, 6, 7, 9))
+#: Places of the words that each mask reads, out of SPAN.  Any three words of an overlap may differ:
+#: some mask fits between them at some place.
+MASKS = ((0, 1, 2, 6, 7, 9), (0, 4, 6, 7, 8, 9), (0, 1, 2, 3, 6, 9), (0, 1, 2, 4, 5, 9))
 SPAN = 10
 #: An overlap is this many aligned words, of which this share or more are equal.
 OVERLAP_WORDS = 15
@@ -34,7 +35,7 @@ TABLE_BITS = 23
 
 _REACH = OVERLAP_WORDS - SPAN
 _CONTEXT = SPAN + 2 * _REACH
-_SEED_SCHEMA = "id long, seed long, place int, context binary"
+_SEED_SCHEMA = "id long, seed long, context binary"
 
 
 def _seed_batches(table: np.ndarray | None = None) -> Callable:
@@ -53,10 +54,10 @@ def _seed_batches(table: np.ndarray | None = None) -> Callable:
 def _seeds_of_piece(ids: pa.Array, words, table: np.ndarray | None) -> pa.RecordBatch:
     starts = window_starts(words.row_first, SPAN)
     found = []
-    for mask in MASKS:
+    for number, mask in enumerate(MASKS):
         hashes = sequence_hashes(words.hash, mask)[starts] if len(starts) else np.empty(0, np.uint64)
         hit = slice(None) if table is None else _in_table(hashes, table)
-        found.append((hashes[hit] ^ np.uint64(mask[1] * 64 + mask[2]), starts[hit]))
+        found.append((hashes[hit] ^ np.uint64(number), starts[hit]))
     seeds, places = (np.concatenate(x) for x in zip(*found))
     rows = np.searchsorted(words.row_first, places, side="right") - 1
     around = places[:, None] + np.arange(-_REACH, SPAN + _REACH)
@@ -64,11 +65,13 @@ def _seeds_of_piece(ids: pa.Array, words, table: np.ndarray | None) -> pa.Record
     context = np.zeros((len(places), _CONTEXT), np.uint32)
     if len(places):
         context[within] = (words.hash[around[within]] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    # A repeated passage says nothing new about its text.
+    whole = np.column_stack([rows.astype(np.uint64), seeds, context.view(np.uint64)])
+    kept = np.unique(whole, axis=0, return_index=True)[1] if len(whole) else np.empty(0, np.int64)
     return pa.RecordBatch.from_arrays([
-        ids.take(pa.array(rows)), pa.array(seeds.view(np.int64)),
-        pa.array((places - words.row_first[rows]).astype(np.int32)),
-        pa.array([c.tobytes() for c in context], pa.binary()),
-    ], names=["id", "seed", "place", "context"])
+        ids.take(pa.array(rows[kept])), pa.array(seeds[kept].view(np.int64)),
+        pa.array([c.tobytes() for c in context[kept]], pa.binary()),
+    ], names=["id", "seed", "context"])
 
 
 def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -79,8 +82,7 @@ def _in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
 def _bit_table(seeds: DataFrame) -> np.ndarray:
     """One bit for each possible end of a seed's hash, set where a seed has it."""
     table = np.zeros(2 ** TABLE_BITS // 8, np.uint8)
-    masks = [mask[1] * 64 + mask[2] for mask in MASKS]
-    bits = F.explode(F.array(*[F.col("seed").bitwiseXOR(F.lit(m)) for m in masks])).alias("hash")
+    bits = F.explode(F.array(*[F.col("seed").bitwiseXOR(F.lit(m)) for m in range(len(MASKS))])).alias("hash")
     bit = F.col("hash").bitwiseAND(F.lit(2 ** TABLE_BITS - 1))
     cells = (seeds.select(bits).select(F.shiftright(bit, 3).alias("cell"),
                                        F.expr("shiftleft(1, int(hash & 7))").alias("bit"))

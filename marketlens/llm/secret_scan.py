@@ -31,6 +31,7 @@ MIN_ASSIGNED_CHARS = 12
 BLANK = "[credential]"
 #: A value found with at least so many owners is a copied example.
 COPIED_OWNERS = 10
+SPANS_TOGETHER = 200
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -48,8 +49,17 @@ def _spans(text: Column, kind: str) -> Column:
                             (start + F.length(match)).alias("end"), value.alias("value"))
             return F.struct(span["end"].alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(piece["found"]) - 1),
-                           F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+        def add_block(state: Column, block: Column) -> Column:
+            last = F.least((block + 1) * SPANS_TOGETHER, F.size(piece["found"])) - 1
+            done = F.aggregate(F.sequence(block * SPANS_TOGETHER, last),
+                               F.struct(state["at"].alias("at"), none.alias("spans")), add)
+            return F.struct(done["at"].alias("at"), F.concat(state["blocks"], F.array(done["spans"])).alias("blocks"))
+
+        # Adding to an array copies it, so long lists are put together from short ones.
+        last_block = F.floor((F.size(piece["found"]) - 1) / SPANS_TOGETHER).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_block),
+                           F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")), add_block,
+                           lambda state: F.flatten(state["blocks"]))
 
     return F.when(text.rlike(KINDS[kind]), F.get(F.transform(F.array(pieces), placed), F.lit(0))).otherwise(none)
 

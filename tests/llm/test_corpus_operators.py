@@ -113,6 +113,22 @@ def test_benchmark_overlaps_survive_substitutions(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 9), (2, 9)}
 
 
+def test_some_mask_fits_between_any_three_changed_words():
+    whole = set(range(decontamination.OVERLAP_WORDS))
+    read = [{place + start for place in mask} for mask in decontamination.MASKS
+            for start in range(decontamination.OVERLAP_WORDS - decontamination.SPAN + 1)]
+    assert all(any(places.isdisjoint(changed) for places in read) for changed in itertools.combinations(whole, 3))
+
+
+def test_long_runs_of_one_kind_take_linear_time(spark):
+    keys = " ".join(f"{k:016x}" for k in range(40_000))
+    texts = spark.createDataFrame([(1, keys), (2, "word " * 20_000)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secret_scan.scan_secrets(texts, F.lit("r"), F.lit("o")).collect()}
+    assert [(s.start, s.end) for s in found[1]] == [(17 * k, 17 * k + 16) for k in range(40_000)] and not found[2]
+    item = spark.createDataFrame([(7, "word " * 2000)], "item_id long, text string")
+    assert [(r.doc_id, r.n_equal) for r in decontamination.benchmark_overlaps(texts, item).collect()] == [(2, 15)]
+
+
 def test_line_rules_match_brute_force(documents, rows):
     texts = {r[0]: r[1] or "" for r in rows}
     got = line_rules.judge_documents(documents, F.col("source")).collect()

@@ -27,10 +27,15 @@ def _stored_ids(found: DataFrame) -> DataFrame:
     return write_scratch(found.select("doc_id").distinct(), "document-ids")
 
 
+def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose id is kept.  That list grows with the documents, so it is never broadcast."""
+    return docs.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; those without an id cannot be followed and go."""
     scores = score_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return docs.join(_stored_ids(scores.filter("predicted = 1")), "doc_id", "left_semi")
+    return _with_ids(docs, scores.filter("predicted = 1"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows that share an id, the one whose columns sort first stays.
     """
-    kept = _stored_ids(near_duplicate_groups(docs, threshold_percent=80).filter("kept"))
-    docs = docs.join(kept, "doc_id", "left_semi")
+    kept = near_duplicate_groups(docs, threshold_percent=80).filter("kept")
     repeated = _stored_ids(docs.groupBy("doc_id").count().filter("count > 1"))
     others = [c for c in docs.columns if c != "doc_id"]
-    return (docs.join(repeated, "doc_id", "left_anti")
-            .unionByName(first_per_key(docs.join(repeated, "doc_id", "left_semi"), ["doc_id"], others)))
+    single = docs.join(repeated, "doc_id", "left_anti").unionByName(
+        first_per_key(docs.join(repeated, "doc_id", "left_semi"), ["doc_id"], others))
+    return _with_ids(single, kept)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -349,6 +349,38 @@ def campaign_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_request_table(read_table(spark, tables_dir, "campaign_lists"))
 
 
+def silent_campaigns(lists: DataFrame, polls: DataFrame) -> DataFrame:
+    """Running campaigns of each account and Moscow day without usable statistics for that day.
+
+    ``polls`` counts the account's readable polls of the day, so that a day on which nothing was
+    collected differs from one on which the marketplace left a campaign out; ``last_reported`` is the
+    campaign's latest earlier day with statistics.  The window holds one campaign's days.
+    """
+    running = (campaign_elements(lists).filter(_running(F.struct("status", "advert_id")))
+               .select("account_id", F.col("advert_id").alias("campaign_id"), moscow_day("captured_at").alias("day"),
+                       F.lit(False).alias("reported")))
+    reported = (poll_elements(polls).filter(F.col("reason").isNull() & F.col("campaign_id").isNotNull())
+                .select("account_id", "campaign_id", "day", F.lit(True).alias("reported")))
+    days = running.unionByName(reported).groupBy(*DAY_GROUP).agg(
+        F.bool_or(~F.col("reported")).alias("running"), F.bool_or("reported").alias("reported"))
+    earlier = Window.partitionBy("account_id", "campaign_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    silent = days.withColumn("last_reported", F.max(F.when(F.col("reported"), F.col("day"))).over(earlier)) \
+        .filter(F.col("running") & ~F.col("reported"))
+    collected = (_ok(polls).filter(J.json_array(J.parse_body("body")).isNotNull())
+                 .groupBy("account_id", moscow_day("captured_at").alias("day"))
+                 .agg(F.count_distinct("seq").alias("polls")))
+    return silent.join(collected, ["account_id", "day"], "left").select(
+        "account_id", "day", "campaign_id", F.coalesce("polls", F.lit(0)).cast("bigint").alias("polls"),
+        "last_reported")
+
+
+def campaigns_without_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running campaigns whose statistics for a day never arrived, so that they can be requested again."""
+    return silent_campaigns(read_table(spark, tables_dir, "campaign_lists"),
+                            read_table(spark, tables_dir, "ad_stat_polls"))
+
+
 # --- load ---------------------------------------------------------------------------------
 
 def extend_ledger(spark: SparkSession, polls: DataFrame, ledger_path: str,

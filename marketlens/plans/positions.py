@@ -19,6 +19,7 @@ from marketlens.functions import text as tx
 from marketlens.functions.time import moscow_day
 from marketlens.operators.merge import first_per_key
 from marketlens.operators.sequence import has_bad, prefix_before_first
+from marketlens.session import write_scratch
 from marketlens.sources.html_pages import LEADERBOARD_ROW_CLASSES, decode_leaderboards
 from marketlens.sources.landed import read_table
 
@@ -206,6 +207,52 @@ def canonical_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("seller_text", "seller")
 
 
+def similar_names(names: DataFrame) -> DataFrame:
+    """Pairs of different ``name`` values whose letters and digits are equal or one edit apart.
+
+    Names meet through their spelling without any one character, as two spellings one edit apart
+    share such a form.  Only the forms' hashes are joined, between distinct spellings, and a
+    bounded edit distance confirms each meeting.
+    """
+    core = F.regexp_replace(F.translate("name", "Ё", "Е"), r"[^\p{L}\p{N}]", "")
+    cored = names.select("name", core.alias("core")).distinct().filter("core != ''")
+    places = F.sequence(F.lit(1), F.length("core"))
+    forms = F.array_distinct(F.concat(F.array(F.xxhash64("core")), F.transform(places, lambda at: F.xxhash64(
+        F.concat(F.substring("core", F.lit(1), at - 1), F.substring("core", at + 1, F.length("core")))))))
+    filed = cored.select("core").distinct().select("core", F.explode(forms).alias("form"))
+    edits = F.levenshtein("core", "other", 1)
+    near = (filed.join(filed.withColumnRenamed("core", "other"), "form").filter("core < other")
+            .select("core", "other", edits.alias("edits")).filter("edits = 1").distinct())
+    others = cored.select(F.col("name").alias("_name"), F.col("core").alias("other"))
+    one_edit = cored.join(near, "core").join(others, "other").select("name", "_name", "edits")
+    same = (cored.join(others, F.col("core") == F.col("other")).filter("name < _name")
+            .select("name", "_name", F.lit(0).alias("edits")))
+    return one_edit.unionByName(same).select(F.least("name", "_name").alias("seller_a"),
+                                             F.greatest("name", "_name").alias("seller_b"), "edits")
+
+
+def alias_candidates(pages: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Nearly equal seller names, with the number of leaderboards that list both.
+
+    One seller stands once on a leaderboard, so a pair often listed together is two sellers.
+    """
+    rows = exploded_rows(pages).filter(F.size("cells") >= 2)
+    texts = rows.select("seq", F.trim(tx.line(F.get(F.col("cells"), 0), 1)).alias("seller_text"))
+    listed = write_scratch(canonical_seller(texts.filter("seller_text != ''"), aliases)
+                           .select("seq", F.col("seller").alias("name")).distinct(), "listed-sellers")
+    pairs = write_scratch(similar_names(listed.select("name").distinct()), "similar-sellers")
+    together = (pairs.join(listed.withColumnRenamed("name", "seller_a"), "seller_a")
+                .join(listed.withColumnRenamed("name", "seller_b"), ["seller_b", "seq"])
+                .groupBy("seller_a", "seller_b").agg(F.count(F.lit(1)).alias("pages_together")))
+    return pairs.join(together, ["seller_a", "seller_b"], "left").select(
+        "seller_a", "seller_b", "edits", F.coalesce("pages_together", F.lit(0)).cast("bigint").alias("pages_together"))
+
+
+def seller_alias_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested entries for the seller alias table: leaderboard sellers whose names are nearly the same."""
+    return alias_candidates(_pages(spark, tables_dir), read_table(spark, tables_dir, "seller_aliases"))
+
+
 def leaf_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed page with its category label and whether its leaf is in its parent's tree."""
     pages = (read_table(spark, tables_dir, "leaderboard_pages")

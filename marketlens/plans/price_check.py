@@ -11,6 +11,8 @@ re-post payloads carry the before prices unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,15 +67,16 @@ def _item_fields(i: Column) -> list[Column]:
             J.value(i, "$.price.min_price", "decimal(18,2)").alias("min_price")]
 
 
-def first_landings(pages: DataFrame) -> DataFrame:
+def first_landings(pages: DataFrame, keys: Sequence[str] = PAGE_KEY) -> DataFrame:
     """The first status-200 landing of each page with its total and parsed items (null if unreadable).
 
     A body is parsed once, where it is read, and only what the check needs of it is shuffled.
     """
     parsed = _ok(pages).select("account_id", *PAGE_KEY, "seq", J.parse_body("body").alias("_body"))
-    landing = F.struct("account_id", "seq", J.value(F.col("_body"), "$.total", "bigint").alias("total"), F.transform(
+    rest = [c for c in ("account_id", "seq") if c not in keys]
+    landing = F.struct(*rest, J.value(F.col("_body"), "$.total", "bigint").alias("total"), F.transform(
         J.json_array(F.col("_body"), "$.items"), lambda i: F.struct(*_item_fields(i))).alias("items"))
-    return parsed.groupBy(*PAGE_KEY).agg(F.min_by(landing, "seq").alias("_first")).select(*PAGE_KEY, "_first.*")
+    return parsed.groupBy(*keys).agg(F.min_by(landing, "seq").alias("_first")).select(*keys, "_first.*")
 
 
 def landed_items(pages: DataFrame) -> DataFrame:
@@ -285,6 +288,64 @@ def price_check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_history(pages, reconcile(snapshot_items(pages)))
 
 
+def complete_snapshots(landings: DataFrame) -> DataFrame:
+    """Snapshots of which every page that page 1's total calls for can be read, with that number of pages."""
+    readable = F.collect_list(F.when(F.col("items").isNotNull(), F.col("page_no")))
+    total = F.max(F.when(F.col("page_no") == 1, F.col("total")))
+    snapshots = landings.groupBy("account_id", "run_id", "snapshot").agg(
+        F.when(total.isNotNull(), _page_count(total)).alias("expected"), readable.alias("_readable"))
+    wanted = F.filter("_readable", lambda page: page.between(F.lit(1), F.col("expected")))
+    return snapshots.filter(F.size(wanted) == F.col("expected")).drop("_readable")
+
+
+def drift_between_runs(pages: DataFrame) -> DataFrame:
+    """Offers added, removed or repriced between the end of one run and the start of the account's next.
+
+    The earlier run's after snapshot and the later run's before snapshot meet in one aggregation by
+    offer, so the price lists themselves are never joined.  A pair of runs with an incomplete snapshot
+    gives no rows.
+    """
+    landings = first_landings(pages, ["account_id", *PAGE_KEY])
+    in_order = Window.partitionBy("account_id").orderBy("started_at", "run_id")
+    runs = (pages.groupBy("account_id", "run_id").agg(F.min("captured_at").alias("started_at"))
+            .select("account_id", "run_id", F.lag("run_id").over(in_order).alias("prev_run_id"))
+            .filter(F.col("prev_run_id").isNotNull()))
+    snapshots = complete_snapshots(landings)
+    later = snapshots.filter("snapshot = 'before'").drop("snapshot").withColumnRenamed("expected", "_later")
+    earlier = snapshots.filter("snapshot = 'after'").select(
+        "account_id", F.col("run_id").alias("prev_run_id"), F.col("expected").alias("_earlier"))
+    sides = (runs.join(later, ["account_id", "run_id"]).join(earlier, ["account_id", "prev_run_id"])
+             .select("account_id", F.struct("run_id", "prev_run_id").alias("_pair"), F.explode(F.array(
+                 F.struct("run_id", F.lit("before").alias("snapshot"), F.col("_later").alias("expected")),
+                 F.struct(F.col("prev_run_id").alias("run_id"), F.lit("after").alias("snapshot"),
+                          F.col("_earlier").alias("expected")))).alias("_side"))
+             .select("account_id", "_pair", "_side.*"))
+    items = (landings.join(sides, ["account_id", "run_id", "snapshot"])
+             .filter(F.col("page_no").between(F.lit(1), F.col("expected")))
+             .select("account_id", "_pair.*", "snapshot", "page_no", F.posexplode("items").alias("item_no", "_i"))
+             .select("account_id", "run_id", "prev_run_id", "snapshot", "page_no", "item_no", "_i.*"))
+
+    def last_of(snapshot: str) -> Column:
+        return F.max(F.when(F.col("snapshot") == snapshot, F.struct("page_no", "item_no", "price", "min_price")))
+
+    offers = items.groupBy("account_id", "run_id", "prev_run_id", "offer_id", "product_id").agg(
+        last_of("after").alias("_old"), last_of("before").alias("_new"))
+    same = (F.col("_old.price").eqNullSafe(F.col("_new.price"))
+            & F.col("_old.min_price").eqNullSafe(F.col("_new.min_price")))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~same, "changed"))
+    return offers.select(
+        "account_id", "run_id", "prev_run_id", "offer_id", "product_id", change.alias("change"),
+        F.col("_old.price").alias("prev_price"), F.col("_new.price").alias("price"),
+        F.col("_old.min_price").alias("prev_min_price"), F.col("_new.min_price").alias("min_price"),
+    ).filter(F.col("change").isNotNull())
+
+
+def price_drift_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in each account's price list since its last price-check run left it."""
+    return drift_between_runs(_pages(spark, tables_dir))
+
+
 def price_check_csv(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Write each run's comparison as a CSV report and read its lines back."""
     from marketlens.session import scratch_path

@@ -49,6 +49,7 @@ QUERY_SQL = {
     "report_day": "report_day",
     "campaign_payload_elements": "campaign_payload_elements",
     "active_campaign_ids": "active_campaign_ids",
+    "campaigns_without_statistics": "campaigns_without_statistics",
     "landed_response_status": "landed_response_status",
     "search_funnel_load": "search_queries",
     "search_funnel_stream": "search_queries",
@@ -57,6 +58,7 @@ QUERY_SQL = {
     "search_funnel_conversion": "search_funnel_conversion",
     "search_phrase_report": "search_phrase_report",
     "search_run_summary": "search_run_summary",
+    "products_missing_from_search": "products_missing_from_search",
     "top_search_queries": "top_search_queries",
     "search_metrics_flat": "search_metrics_flat",
     "search_item_rejects": "search_item_rejects",
@@ -69,4 +71,5 @@ QUERY_SQL = {
     "price_check_verdict": "price_check_verdict",
     "price_check_history": "price_check_history",
     "price_page_coverage": "price_page_coverage",
+    "price_drift_between_runs": "price_drift_between_runs",
 }

@@ -268,6 +268,41 @@ def search_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(read_table(spark, tables_dir, "search_responses"))
 
 
+def missing_products(catalog: DataFrame, responses: DataFrame) -> DataFrame:
+    """Catalog products absent from their account's latest complete search run, and for how many runs.
+
+    A run is complete if each of its batches was delivered at least once; other runs say nothing about
+    a product.  Neither do runs that started before the product was added.  An account's complete runs,
+    a few a day, travel as one array.
+    """
+    items = F.when(F.col("http_status") == 200, J.json_array(J.parse_body("body"), "$.data.items"))
+    landings = responses.select("account_id", "run_id", "batch_no", "captured_at", items.alias("_items"))
+    batches = landings.groupBy("account_id", "run_id", "batch_no").agg(
+        F.min("captured_at").alias("start"), F.bool_or(F.col("_items").isNotNull()).alias("delivered"))
+    runs = (batches.groupBy("account_id", "run_id")
+            .agg(F.min("start").alias("start"), F.bool_and("delivered").alias("complete"))
+            .filter("complete").select("account_id", "run_id", F.struct("start", "run_id").alias("run")))
+    skus = F.array_distinct(F.transform("_items", lambda i: J.value(i, "$.nmId", "bigint")))
+    seen = (landings.select("account_id", "run_id", F.explode(skus).alias("sku")).join(runs, ["account_id", "run_id"])
+            .groupBy("account_id", "sku").agg(F.max("run").alias("last")))
+    products = (catalog.filter(F.col("sku").isNotNull())
+                .groupBy("account_id", "sku").agg(F.min("added_at").alias("added_at")))
+    last = F.when(F.col("last.start") >= F.col("added_at"), F.col("last"))
+    missed = F.filter("runs", lambda run: (run["start"] >= F.col("added_at"))
+                      & F.coalesce(run > F.col("last_run"), F.lit(True)))
+    return (products.join(runs.groupBy("account_id").agg(F.collect_list("run").alias("runs")), "account_id")
+            .join(seen, ["account_id", "sku"], "left").withColumn("last_run", last)
+            .select("account_id", "sku", F.size(missed).cast("bigint").alias("missed_runs"),
+                    moscow_day("last_run.start", days_back=1).alias("last_seen"))
+            .filter("missed_runs > 0"))
+
+
+def products_missing_from_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that no longer show up in the search reports; skipped batches don't count as absence."""
+    return missing_products(read_table(spark, tables_dir, "sku_catalog"),
+                            read_table(spark, tables_dir, "search_responses"))
+
+
 def top_search_queries(spark: SparkSession, tables_dir: str, k: int = RESULT_LIMIT) -> DataFrame:
     """Per SKU and day, the ``k`` phrases with the most add-to-cart conversion, by position.
 

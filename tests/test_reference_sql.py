@@ -27,6 +27,7 @@ QUERIES = {
     "report_day": ads.report_day,
     "campaign_payload_elements": ads.campaign_payload_elements,
     "active_campaign_ids": ads.active_campaign_ids,
+    "campaigns_without_statistics": ads.campaigns_without_statistics,
     "landed_response_status": status.landed_response_status,
     "search_funnel_load": search.search_funnel_load,
     "search_funnel_by_sku": search.search_funnel_by_sku,
@@ -34,6 +35,7 @@ QUERIES = {
     "search_funnel_conversion": search.search_funnel_conversion,
     "search_phrase_report": search.search_phrase_report,
     "search_run_summary": search.search_run_summary,
+    "products_missing_from_search": search.products_missing_from_search,
     "top_search_queries": search.top_search_queries,
     "search_metrics_flat": search.search_metrics_flat,
     "search_item_rejects": search.search_item_rejects,
@@ -46,6 +48,7 @@ QUERIES = {
     "price_check_verdict": price_check.price_check_verdict,
     "price_check_history": price_check.price_check_history,
     "price_page_coverage": price_check.price_page_coverage,
+    "price_drift_between_runs": price_check.price_drift_between_runs,
 }
 
 

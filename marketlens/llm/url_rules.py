@@ -8,9 +8,10 @@ filed under its tokens, and only those run their regular expressions.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,12 @@ from marketlens.session import write_scratch
 from marketlens.sources.landed import table_path
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_TO_LOWER = str.maketrans(_UPPER, _LOWER)
 _RULE_SCHEMA = "rule string, verdict string, priority int, pattern string, tokens array<string>"
+_RULE_ARROW = pa.schema([("rule", pa.string()), ("verdict", pa.string()), ("priority", pa.int32()),
+                         ("pattern", pa.string()), ("tokens", pa.list_(pa.string()))])
+#: Files rules that name no token; every address has it.
+_ANY = ""
 
 
 class Rule(NamedTuple):
@@ -34,17 +40,31 @@ class Rule(NamedTuple):
 def site_rule(verdict: str, site: str) -> Rule:
     """Rule for a host with its subdomains and a path prefix, such as ``example.com/de/``.
 
-    Longer sites win over shorter ones, and any site over word rules.
+    Longer sites win over shorter ones, and any site over word rules.  The host's case does not
+    matter, the path's does.
     """
     host, _, path = site.partition("/")
-    whole = re.findall("[a-z0-9]+", host) + re.findall("[a-z0-9]+(?=[^a-z0-9])", path)
+    host = host.translate(_TO_LOWER)
+    whole = re.findall("[a-z0-9]+", host) + re.findall("[a-z0-9]+(?=[^a-z0-9])", path.translate(_TO_LOWER))
     return Rule(site, verdict, len(site), rf"^([^/]*\.)?{re.escape(host)}/{re.escape(path)}", whole)
 
 
 def word_rule(verdict: str, *words: str) -> Rule:
     """Rule for addresses that hold the words one after the other, joined by any signs."""
-    pattern = "(^|[^a-z0-9])" + "[^a-z0-9]+".join(words) + "($|[^a-z0-9])"
-    return Rule(" ".join(words), verdict, 0, pattern, list(words))
+    words = [word.translate(_TO_LOWER) for word in words]
+    pattern = "(^|[^a-z0-9])" + "[^a-z0-9]+".join(map(re.escape, words)) + "($|[^a-z0-9])"
+    return Rule(" ".join(words), verdict, 0, pattern, re.findall("[a-z0-9]+", " ".join(words)))
+
+
+def rules_of(table: DataFrame) -> DataFrame:
+    """Rules of a table with the columns ``kind`` (site or words), ``verdict`` and ``text``."""
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rules = [site_rule(row["verdict"], row["text"]) if row["kind"] == "site"
+                     else word_rule(row["verdict"], *row["text"].split()) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist([rule._asdict() for rule in rules], _RULE_ARROW)
+    wanted = table.select("kind", "verdict", "text").filter("kind in ('site', 'words') and trim(text) != ''")
+    return wanted.mapInArrow(built, _RULE_SCHEMA)
 
 
 #: Sites with a verdict of their own.
@@ -65,12 +85,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _tokens(address: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(address, F.lit("[a-z0-9]+"), F.lit(0)))
+    found = F.regexp_extract_all(address, F.lit("[a-z0-9]+"), F.lit(0))
+    return F.array_distinct(F.concat(F.array(F.lit(_ANY)), found))
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Verdict on the ``url`` of every row; the other columns stay.
+def judge_urls(pages: DataFrame, rules: Iterable[Rule] | DataFrame) -> DataFrame:
+    """Verdict on the ``url`` of every row; columns stay unless they have the name of an added one.
 
+    Rules may come as a table with the fields of :class:`Rule`, such as :func:`rules_of` gives.
     Adds host, path, ``rule`` (the winning rule, null if none matches), ``from_site`` (whether its
     priority is above that of word rules) and ``verdict`` (allow if no rule matches).  Site rules
     compare paths as written, word rules in lower case.  Null URLs and those without a ``://`` have an
@@ -84,13 +106,16 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     lowered = F.translate(F.concat("host", "path"), _UPPER, _LOWER)
     tokens = write_scratch(addresses.select("host", "path", F.explode(_tokens(lowered)).alias("token")),
                            "url-tokens")
-    rules = spark.createDataFrame(list(rules), _RULE_SCHEMA)
-    literals = rules.select("rule", F.explode("tokens").alias("token"))
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(list(rules), _RULE_SCHEMA)
+    named = F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit(_ANY)))
+    literals = rules.select("rule", F.explode(named).alias("token"))
     counts = (tokens.join(literals.select("token").distinct(), "token", "left_semi")
               .groupBy("token").count())
-    index = (literals.join(counts, "token", "left")
+    # Stored, the index has a known size: Spark sends a small one to every task, so no token is hot.
+    index = write_scratch(literals.join(counts, "token", "left")
              .groupBy("rule").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token")).alias("rarest"))
-             .select("rule", F.col("rarest.token").alias("token")).join(rules.drop("tokens"), "rule"))
+             .select("rule", F.col("rarest.token").alias("token")).join(rules.drop("tokens"), "rule"), "url-rules")
     address = F.when(F.col("priority") > 0, F.concat("host", "path")).otherwise(lowered)
     winners = (tokens.join(index, "token").filter(F.regexp_like(address, F.col("pattern")))
                .groupBy("host", "path").agg(F.max(F.struct("priority", "rule", "verdict")).alias("won")))

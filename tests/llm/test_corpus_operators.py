@@ -11,6 +11,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -235,6 +236,31 @@ def test_url_rules(spark):
     assert (got[0].host, got[0].path, got[5].host) == ("a.example.net", "/en/x", "")
 
 
+def test_url_rules_match_every_rule_tried_on_every_address(spark):
+    # Made-up addresses and rules for the test.
+    rng = random.Random(5)
+    parts = ["De", "de", "пример", "casino", "-", "free", "bets", "x1", "é"]
+    hosts = ["Example.com", "a.example.com", "пример.рф", "notexample.com", "рф"]
+    urls = [f"https://{rng.choice(hosts)}/" + rng.choice("/-_.").join(rng.choices(parts, k=rng.randint(0, 4)))
+            for _ in range(400)]
+    sites = [("block", "example.com/De/"), ("block", "пример.рф/"), ("allow", "EXAMPLE.com/de"), ("block", "рф/-")]
+    words = [("block", "Free bets"), ("block", "пример"), ("block", "casino")]
+    table = spark.createDataFrame([("site", *s) for s in sites] + [("words", *w) for w in words] + [("site", "block", "")],
+                                  "kind string, verdict string, text string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.rules_of(table)).collect()}
+    rules = [url_rules.site_rule(*s) for s in sites] + [url_rules.word_rule(v, *w.split()) for v, w in words]
+    fired = set()
+    for k, url in enumerate(urls):
+        host, _, path = url.removeprefix("https://").partition("/")
+        address = f"{host.lower()}/{path}"
+        matching = [r for r in rules if re.search(r.pattern, address if r.priority else address.lower())]
+        won = max(matching, key=lambda r: (r.priority, r.rule.encode()), default=None)
+        assert got[k] == ((won.rule, won.verdict) if won else (None, "allow"))
+        fired.add(got[k][0])
+    assert len(fired) == len(rules) + 1
+
+
 def test_quality_scores_held_out_documents(spark):
     rng = random.Random(11)
     texts = [(k, " ".join(w + ("$$$" if k % 4 == 0 else "") for w in invented(rng, 80))) for k in range(300)]
@@ -256,6 +282,32 @@ def test_visible_text():
     assert visible_text("<div>" * 3000 + "deep<![x") .startswith("deep")
 
 
+def test_cells_keep_their_columns_beside_and_below_wide_and_tall_ones():
+    assert visible_text("<table><tr><td rowspan=2>A<td>b<td>c<tr><td>d<td>e</table>") == "A  b  c\n   d  e"
+    assert visible_text("<table><tr><td colspan=3>wide<td>q<tr><td>1<td>2<td>3<td>4</table>") == (
+        "wide        q\n1     2  3  4")
+    assert visible_text("<table><tbody><tr><td rowspan=0>A<td>b<tr><td>c<tbody><tr><td>d</table>") == "A  b\n   c\nd"
+    assert visible_text("<table><tr><td colspan=1000>a<td>b<tr><td>c</table>") == "a  b\nc"
+
+
+def test_list_numbers_and_visibility():
+    assert visible_text("<ol start=5><li>x<li value=9>y<li>z</ol>") == "5. x\n9. y\n10. z"
+    assert visible_text("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b></div>") == "yes"
+    assert visible_text("<dialog>no</dialog><dialog open>yes</dialog><ruby>k<rp>(</rp><rt>r</rt></ruby>") == "yes\nkr"
+
+
+@pytest.mark.parametrize("markup", ["<a ", "<!-- ", "<![CDATA[", "</", "<b title='"])
+def test_broken_pages_take_linear_time(markup):
+    began = time.monotonic()
+    visible_text(markup * (1_000_000 // len(markup)))
+    assert time.monotonic() - began < 10
+
+
+def test_deep_nesting_keeps_the_text():
+    assert visible_text("<blockquote><ul><li>" * 2000 + "deep").endswith("deep")
+    assert "deep" in visible_text("<table><tr><td>" * 2000 + "deep")
+
+
 def test_visible_text_of_pages_that_leave_the_end_of_the_head_out():
     head = "<html><head><meta charset=utf-8><title>no</title><style>no</style>"
     assert visible_text(f"{head}<body><p>One<p>Two") == "One\n\nTwo"

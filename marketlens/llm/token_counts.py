@@ -9,7 +9,6 @@ ever shuffled.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,7 +17,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from marketlens.llm.tokenizer_files import byte_characters, read_tokenizer, tokenizer_path
 from marketlens.sources.landed import table_path
@@ -27,6 +26,12 @@ from marketlens.sources.landed import table_path
 REMEMBERED_WORDS = 500_000
 TOKEN_LIMIT = 2048
 
+#: Texts of these characters alone are split here, three times as fast as by the tokenizer's own splitter.
+#: They are common letters, digits and signs that no neighbour changes: there are no combining marks, and no
+#: capital sigma, whose small form depends on its place.
+PLAIN_TEXT = regex.compile("[\t\n\r -~\u00a0-\u017f\u0388-\u03a1\u03a4-\u03ce\u0400-\u0482\u048a-\u052f"
+                           "\u2010-\u2027\u3001-\u3003\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*+")
+
 
 class WordLengths(dict):
     """Tokens of each word: the frequent ones from a table, the rest encoded when first met."""
@@ -54,20 +59,27 @@ class WordSplitter:
         split = settings["pre_tokenizer"]["pretokenizers"][0]
         if kinds != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split":
             raise ValueError("this tokenizer does not split into normalised lower-case words")
-        self.words = regex.compile(split["pattern"]["Regex"])
+        pattern = split["pattern"]["Regex"]
+        self.plain_words = regex.compile(pattern)
+        self.normalizer = Tokenizer.from_str(definition).normalizer
+        self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     def __call__(self, text: str) -> tuple[list[str], int]:
         """The words of a text, and how many special strings it holds."""
         if self.special is None or not self.special.search(text):
-            return self.words.findall(_lower(text)), 0
+            return self.words(text), 0
         parts = self.special.split(text)
-        return [word for part in parts for word in self.words.findall(_lower(part))], len(parts) - 1
+        return [word for part in parts for word in self.words(part)], len(parts) - 1
+
+    def words(self, text: str) -> list[str]:
+        if PLAIN_TEXT.fullmatch(text):
+            return self.plain_words.findall(text.lower())
+        return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
 
-def _lower(text: str) -> str:
-    text = unicodedata.normalize("NFC", text)
-    # Each character on its own: a sigma stays the same at the end of a word.
-    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+def _word_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer for words that are normalised already; a second time could change them."""
+    return Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None}))
 
 
 def frequent_word_lengths(definition: str) -> dict[str, int]:
@@ -77,7 +89,7 @@ def frequent_word_lengths(definition: str) -> dict[str, int]:
     whole = [token.removesuffix(ending) for token in model["vocab"] if token.endswith(ending)]
     words = [bytes(values[c] for c in token).decode("utf-8", "replace") for token in whole]
     words = [word for word in words if word and "�" not in word]
-    encoded = Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)
+    encoded = _word_tokenizer(definition).encode_batch(words, add_special_tokens=False)
     return {word: len(e.ids) for word, e in zip(words, encoded)}
 
 
@@ -90,7 +102,7 @@ def _count_batches(table: Broadcast) -> Callable:
         key = hash(definition)
         if key not in _worker_lengths:
             _worker_lengths.clear()
-            _worker_lengths[key] = WordSplitter(definition), WordLengths(Tokenizer.from_str(definition), frequent)
+            _worker_lengths[key] = WordSplitter(definition), WordLengths(_word_tokenizer(definition), frequent)
         split, lengths = _worker_lengths[key]
         for batch in batches:
             texts, tokens = batch.column("text"), []
@@ -109,7 +121,6 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT)
     ``documents`` has ``doc_id`` and ``text``.  Counts are those of the tokenizers library without added
     tokens, truncation or padding; special strings inside texts count as one token.  Returns one row for
     each input row: doc_id, n_bytes (UTF-8), n_tokens and over_limit.  Null texts are empty.
-    Characters that are newer than the Unicode version of the library may be split differently.
     """
     definition = read_tokenizer(tokenizer)
     table = documents.sparkSession.sparkContext.broadcast((definition, frequent_word_lengths(definition)))

@@ -12,6 +12,7 @@ import os
 import random
 import re
 import time
+import unicodedata
 
 import numpy as np
 import pytest
@@ -338,6 +339,23 @@ def test_tokens_match_the_library(documents, rows):
         assert r.text == texts[r.doc_id]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_token_counts_match_the_library_on_any_characters(spark):
+    """Every plainly split character between letters, and random texts rich in marks and rare characters."""
+    from tokenizers import Tokenizer
+    path = tokenizer_path("word_bpe_49k.json")
+    characters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    plain = [c for c in characters if token_counts.PLAIN_TEXT.fullmatch(c)]
+    marks = [c for c in characters if unicodedata.combining(c)] + list("aeJjHWΣσςİıẞß\x1c\x85 ' 's")
+    rng = random.Random(5)
+    texts = [f"a{c}b {c}" for c in plain] + [
+        "".join(rng.choices(pool, k=rng.randint(1, 40))) + rng.choice(["", "<|endoftext|>", "'ll 1st"])
+        for pool in (characters, marks) for _ in range(5000)]
+    library = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    counted = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    assert [r.n_tokens for r in counted.orderBy("doc_id").collect()] == [len(e.ids) for e in library]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

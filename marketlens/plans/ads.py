@@ -200,27 +200,40 @@ def campaign_daily_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame
     return efficiency_ratios(daily_campaign_totals(spark, tables_dir))
 
 
+def newest_minus_stored(polls: DataFrame) -> DataFrame:
+    """Each account's newest poll minus the day's totals stored from all earlier polls.
+
+    Bodies are parsed once.  Per ledger key, the earlier polls come down to the row that was stored and
+    the newest poll's rows stay as a set; per campaign and day, the last stored row holds the totals.
+    """
+    newest = _ok(polls).groupBy("account_id").agg(F.max("seq").alias("_newest"))
+    rows = (poll_elements(polls).filter(F.coalesce(F.col("reason"), F.lit("")) != "null_counter")
+            .join(newest, "account_id"))
+    row = F.struct("seq", "element_no", "day", *COUNTERS)
+    is_newest = F.col("seq") == F.col("_newest")
+    keys = rows.groupBy(*LEDGER_KEY).agg(F.min(F.when(~is_newest, row)).alias("_stored"),
+                                         F.collect_set(F.when(is_newest, row)).alias("_latest"))
+    found = keys.select(*LEDGER_KEY, F.explode(F.concat(
+        F.transform("_latest", lambda r: F.struct(r.alias("row"), F.lit(True).alias("latest"))),
+        F.array(F.struct(F.col("_stored").alias("row"), F.lit(False).alias("latest"))))).alias("_r"))
+    latest = F.when(F.col("_r.latest"), F.struct("api_received_at", "_r.row"))
+    days = (found.filter("_r.row is not null")
+            .groupBy("account_id", "campaign_id", F.col("_r.row.day").alias("day"))
+            .agg(F.max(F.when(~F.col("_r.latest"), F.col("_r.row"))).alias("_stored"),
+                 F.collect_list(latest).alias("_latest")))
+    return days.select(*DAY_GROUP, "_stored", F.explode("_latest").alias("_l")).select(
+        *DAY_GROUP, "_l.api_received_at",
+        *[(F.col(f"_l.row.{m}") - F.coalesce(F.col(f"_stored.{m}"), F.lit(0))).cast(METRIC_TYPES[m]).alias(m)
+          for m in COUNTERS])
+
+
 def poll_minus_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's newest poll minus the day's totals stored from all earlier polls.
 
     Campaigns without stored rows pass through unchanged; zero and negative
     results are kept.
     """
-    polls = read_table(spark, tables_dir, "ad_stat_polls")
-    newest = _ok(polls).groupBy("account_id").agg(F.max("seq").alias("_newest"))
-    rows = poll_elements(polls).filter(
-        F.coalesce(F.col("reason"), F.lit("")) != "null_counter")
-    rows = rows.join(newest, "account_id")
-    latest = rows.filter(F.col("seq") == F.col("_newest")).dropDuplicates(["seq", "element_no"])
-    history = rows.filter(F.col("seq") < F.col("_newest"))
-    kept = first_per_key(history.select(*LEDGER_COLUMNS, "seq", "element_no"),
-                         LEDGER_KEY, ["seq", "element_no"])
-    stored = last_counters(kept).select(*DAY_GROUP, *[F.col(m).alias(f"_t_{m}") for m in COUNTERS])
-    joined = left_join(latest, stored, DAY_GROUP)
-    return joined.select(
-        "account_id", "campaign_id", "day", "api_received_at",
-        *[(F.col(m) - F.coalesce(F.col(f"_t_{m}"), F.lit(0))).cast(METRIC_TYPES[m]).alias(m)
-          for m in COUNTERS])
+    return newest_minus_stored(read_table(spark, tables_dir, "ad_stat_polls"))
 
 
 def poll_gaps(polls: DataFrame) -> DataFrame:

@@ -83,6 +83,12 @@ def _written(spans: Column) -> Column:
         ":", F.get(names, s["kind_no"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    """How many of ``spans`` are of one kind."""
+    kind_no = list(KINDS).index(kind)
+    return F.size(F.filter("spans", lambda s: s["kind_no"] == kind_no)).cast("long")
+
+
 def scan_secrets(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """Credentials of every text with how widely each value is shared.
 
@@ -157,8 +163,7 @@ def secret_report(scanned: DataFrame) -> DataFrame:
     base_count = len(BASE_KINDS)
     base = F.filter("spans", lambda s: s["kind_no"] < base_count)
     reported = F.filter("spans", lambda s: (s["kind_no"] < base_count) | (s["n_owners"] < COPIED_OWNERS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(BASE_KINDS)]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     live = F.size(F.filter(reported, lambda s: s["n_owners"] < COPIED_OWNERS)).cast("long")
     return scanned.select(
         "doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),

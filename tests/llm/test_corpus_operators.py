@@ -182,6 +182,8 @@ def test_secrets_are_placed_and_judged_by_owner(spark):
     assert got[1].spans == "assign:3:31" and got[2].spans == "access:25:45" and got[3].spans == ""
     assert got[4].spans == "token:0:24,hex:25:43" and got[5].spans == ""
     assert got[5].base_sha256 == hashlib.sha256(b"").hexdigest()
+    counts = {k: (r.n_assign, r.n_access, r.n_hex) for k, r in got.items() if k < 10}
+    assert counts == {1: (1, 0, 0), 2: (0, 1, 0), 3: (0, 0, 0), 4: (0, 0, 1), 5: (0, 0, 0)}
     blanked = {r.doc_id: r.text for r in secret_scan.blank_secrets(frame, F.col("owner"), F.col("owner")).collect()}
     assert blanked[4] == "[credential] [credential]" and blanked[3] == copied and blanked[5] is None
 

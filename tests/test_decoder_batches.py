@@ -9,6 +9,7 @@ import pytest
 from conftest import utc
 from pyspark.sql import types as T
 
+from marketlens.plans import shelf_prices
 from marketlens.sources.batches import ROWS_TOGETHER
 from marketlens.sources.html_pages import decode_leaderboards
 
@@ -31,3 +32,42 @@ def assert_small_and_whole(batches: list[pa.RecordBatch], n_rows: int, values_in
 def test_leaderboards_are_decoded_in_small_batches():
     page = "<table><tr class='lb-row lb-row-hover'><td>1</td></tr></table>"
     assert_small_and_whole(decoded_batches(decode_leaderboards, "html", page, 1000), 1000, 1)
+
+
+OFFER_PAGE = """<table><tr data-e2e-row-offer-id="1"><td data-e2e="offer-id">A</td>
+<td data-e2e="price-cell">100</td><td data-e2e="showcase-cell">90</td></tr></table>"""
+
+
+@pytest.fixture
+def pages_read(monkeypatch, tmp_path):
+    """Makes a plan module's decoder note every page it is given; returns a function that counts them."""
+    log = str(tmp_path / "pages")
+
+    def watch(module, name: str):
+        decode = getattr(module, name)
+
+        def noted(pages, *args, **options):
+            def note(batches):
+                for batch in batches:
+                    with open(log, "a") as lines:
+                        lines.write("page\n" * batch.num_rows)
+                    yield batch
+            return decode(pages.mapInArrow(note, pages.schema), *args, **options)
+
+        monkeypatch.setattr(module, name, noted)
+        return lambda: len(open(log).readlines())
+    return watch
+
+
+def landed_pages(n: int, **fields) -> list[dict]:
+    return [{"run_id": "r", "account_id": 1, "seq": k, "captured_at": utc("2026-06-01 10:00:00"), **fields}
+            for k in range(n)]
+
+
+def test_bad_offers_and_prices_come_from_one_reading(spark, land, pages_read, tmp_path):
+    count = pages_read(shelf_prices, "decode_offer_pages")
+    tables = land(offer_pages=landed_pages(5, page_no=1, html=OFFER_PAGE))
+    stored = shelf_prices.run_shelf_prices_load(
+        spark, tables, f"{tmp_path}/table", rejects_path=f"{tmp_path}/rejects",
+        bad_offers_path=f"{tmp_path}/bad", on_error=shelf_prices.DROP_ROW)
+    assert (stored, count()) == (1, 5)

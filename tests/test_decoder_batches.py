@@ -9,9 +9,10 @@ import pytest
 from conftest import utc
 from pyspark.sql import types as T
 
-from marketlens.plans import shelf_prices
+from marketlens.plans import positions, ratings, search, shelf_prices
 from marketlens.sources.batches import ROWS_TOGETHER
 from marketlens.sources.html_pages import decode_leaderboards
+from marketlens.sources.landed import read_table
 
 
 def decoded_batches(decode, column: str, value, n_rows: int, **options) -> list[pa.RecordBatch]:
@@ -71,3 +72,24 @@ def test_bad_offers_and_prices_come_from_one_reading(spark, land, pages_read, tm
         spark, tables, f"{tmp_path}/table", rejects_path=f"{tmp_path}/rejects",
         bad_offers_path=f"{tmp_path}/bad", on_error=shelf_prices.DROP_ROW)
     assert (stored, count()) == (1, 5)
+
+
+def test_each_search_body_is_parsed_once(spark, land):
+    responses = read_table(spark, land(search_responses=[]), "search_responses")
+    plan = search.landed_items(responses)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") + plan.count("parse_json") == 1
+
+
+def test_leaderboard_outputs_come_from_one_reading(spark, land, pages_read, tmp_path):
+    count = pages_read(positions, "decode_leaderboards")
+    positions.run_positions_load(spark, land(leaderboard_pages=landed_pages(5, leaf_id="a", html="<p>")),
+                                 *[f"{tmp_path}/{k}" for k in range(4)])
+    assert count() == 5
+
+
+def test_workbook_outputs_come_from_one_reading(spark, land, pages_read, tmp_path):
+    count = pages_read(ratings, "decode_workbooks")
+    files = [{"file": f"{k}.xlsx", "account_id": 1, "captured_at": utc("2026-06-01 10:00:00"), "content": b"none"}
+             for k in range(5)]
+    ratings.run_ratings_load(spark, land(rating_workbooks=files), f"{tmp_path}/table", f"{tmp_path}/errors")
+    assert count() == 5 and spark.read.parquet(f"{tmp_path}/errors").count() == 5

@@ -93,3 +93,10 @@ def test_workbook_outputs_come_from_one_reading(spark, land, pages_read, tmp_pat
              for k in range(5)]
     ratings.run_ratings_load(spark, land(rating_workbooks=files), f"{tmp_path}/table", f"{tmp_path}/errors")
     assert count() == 5 and spark.read.parquet(f"{tmp_path}/errors").count() == 5
+
+
+def test_all_shelf_price_outputs_come_from_one_reading(spark, land, pages_read, tmp_path):
+    count = pages_read(shelf_prices, "decode_offer_pages")
+    tables = land(offer_pages=landed_pages(5, page_no=1, html=OFFER_PAGE))
+    assert shelf_prices.run_shelf_prices_load(spark, tables, *[f"{tmp_path}/{k}" for k in range(4)]) == 1
+    assert count() == 5

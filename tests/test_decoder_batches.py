@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from marketlens.plans import positions, ratings, search, shelf_prices
 from marketlens.sources.batches import ROWS_TOGETHER
-from marketlens.sources.html_pages import decode_leaderboards
+from marketlens.sources.html_pages import decode_leaderboards, decode_offer_pages
 from marketlens.sources.landed import read_table
 
 
@@ -100,3 +100,7 @@ def test_all_shelf_price_outputs_come_from_one_reading(spark, land, pages_read,
     tables = land(offer_pages=landed_pages(5, page_no=1, html=OFFER_PAGE))
     assert shelf_prices.run_shelf_prices_load(spark, tables, *[f"{tmp_path}/{k}" for k in range(4)]) == 1
     assert count() == 5
+
+
+def test_offers_are_decoded_in_small_batches():
+    assert_small_and_whole(decoded_batches(decode_offer_pages, "html", OFFER_PAGE, 1000), 1000, 1)

@@ -104,3 +104,9 @@ def test_all_shelf_price_outputs_come_from_one_reading(spark, land, pages_read,
 
 def test_offers_are_decoded_in_small_batches():
     assert_small_and_whole(decoded_batches(decode_offer_pages, "html", OFFER_PAGE, 1000), 1000, 1)
+
+
+def test_leaderboards_with_row_classes_of_their_own_are_decoded_in_small_batches():
+    page = "<table><tr class='own-line'><td>1</td><td>2</td></tr><tr class='lb-row'><td>3</td></tr></table>"
+    batches = decoded_batches(decode_leaderboards, "html", page, 1000, row_classes=("own-line",))
+    assert_small_and_whole(batches, 1000, 1)
